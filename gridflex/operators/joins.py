@@ -10,6 +10,7 @@ its skew-join splitting of hot partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,18 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 
 
 def small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+
+    The checked table is cached while it is counted, so the broadcast reuses
+    the rows instead of computing the table a second time; a table that turns
+    out too large is released and joined by shuffle instead. Cached blocks
+    lost with an executor are recomputed from the plan.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if fits(cached, max_rows):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def join_small(big: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -19,42 +19,42 @@ def _shares(f: Fleet) -> DataFrame:
     )
 
 
-def audit_operating_limits(spark: SparkSession, root: str) -> DataFrame:
-    return audit.operating_limits(Fleet(spark, root).flows)
+def audit_operating_limits(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    return audit.operating_limits((fleet or Fleet(spark, root)).flows)
 
 
-def audit_ramps(spark: SparkSession, root: str) -> DataFrame:
-    return audit.ramps(Fleet(spark, root).flows)
+def audit_ramps(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    return audit.ramps((fleet or Fleet(spark, root)).flows)
 
 
-def audit_reserve_capacity(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_reserve_capacity(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     return audit.reserve_capacity(f.costed, f.services, _shares(f))
 
 
-def audit_battery_energy(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_battery_energy(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     return audit.battery_energy(f.costed, f.services)
 
 
-def audit_heat_store(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_heat_store(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     return audit.heat_store(f.store_levels, f.flows, f.services)
 
 
-def audit_heat_supply(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_heat_supply(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     heat_sites = f.assets.filter(F.col("kind").isin("plant", "heat_pump")).select("site_id").distinct()
     store_rows = f.current.filter(F.col("unit") == "store")
     return audit.heat_supply(f.flows, store_rows, f.site_hours, heat_sites, f.site_attrs)
 
 
-def audit_reserve_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return audit.reserve_blocks(Fleet(spark, root).current)
+def audit_reserve_blocks(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    return audit.reserve_blocks((fleet or Fleet(spark, root)).current)
 
 
-def audit_market_volume(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_market_volume(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     return audit.market_volume(f.current, market.ffr_prices(f.current_records))
 
 
@@ -64,8 +64,8 @@ def binding_of(f: Fleet) -> DataFrame:
     return horizon.binding_commitments(windows, summed_commitments(f.table("sold_capacity")))
 
 
-def audit_commitments(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
+def audit_commitments(spark: SparkSession, root: str, fleet: Fleet | None = None) -> DataFrame:
+    f = fleet or Fleet(spark, root)
     return audit.commitments(binding_of(f), f.current, f.net_position)
 
 
@@ -75,9 +75,10 @@ def plan_audit(spark: SparkSession, root: str) -> DataFrame:
         audit_operating_limits, audit_ramps, audit_reserve_capacity, audit_battery_energy, audit_heat_store,
         audit_heat_supply, audit_reserve_blocks, audit_market_volume, audit_commitments,
     ]
+    fleet = Fleet(spark, root)
     out = None
     for part in parts:
-        df = part(spark, root)
+        df = part(spark, root, fleet)
         out = df if out is None else out.unionByName(df)
     return out.dropDuplicates(["site_id", "scenario_id", "unit", "ts", "rule"])
 

@@ -203,3 +203,105 @@ def plan_revision_changes(spark: SparkSession, root: str) -> DataFrame:
 def commitment_intake(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     return commitment_table(f.table("sold_capacity"), f.table("sites"), f.services)
+
+
+# DuckDB SQL stating what some of the jobs above return, over views named after
+# the landed tables. Used by the tests as an independent statement of the result.
+
+CURRENT_RECORDS_SQL = """
+with parsed as (
+    select *,
+        case when regexp_full_match(hour_utc, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}')
+             then cast(replace(hour_utc, 'T', ' ') as timestamp) end as ts,
+        case when regexp_full_match(hour_dk, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}')
+             then cast(replace(hour_dk, 'T', ' ') as timestamp) end as ts_local
+    from market_records
+), cur as (
+    select * from parsed where ts is not null
+    qualify row_number() over (
+        partition by dataset, price_area, auction_type, product_name, ts
+        order by published_at desc, record_id desc) = 1
+)
+"""
+
+SPOT_PRICES_SQL = CURRENT_RECORDS_SQL + """
+select price_area, ts, ts_local,
+       list_filter(fields, lambda x: x.name = 'SpotPriceDKK')[1].value as spot
+from cur where dataset = 'spot' and price_area in ('DK1', 'DK2')
+"""
+
+FCR_DK1_PRICES_SQL = CURRENT_RECORDS_SQL + """
+select ts, 'FCR' as service, list_filter(fields, lambda x: x.name = 'FCRdk_DKK')[1].value as price
+from cur where dataset = 'fcr_dk1'
+"""
+
+FFR_PRICES_SQL = CURRENT_RECORDS_SQL + """
+select ts, 'FFR' as service,
+       list_filter(fields, lambda x: x.name = 'FFR_PriceDKK')[1].value as price,
+       list_filter(fields, lambda x: x.name = 'FFR_PurchasedMW')[1].value as purchased_mw
+from cur where dataset = 'ffr'
+"""
+
+AFRR_PRICES_SQL = CURRENT_RECORDS_SQL + """
+select price_area, ts, 'aFRR_Up' as service,
+       list_filter(fields, lambda x: x.name = 'aFRR_UpCapPriceDKK')[1].value as price
+from cur where dataset = 'afrr' and price_area in ('DK1', 'DK2')
+union all
+select price_area, ts, 'aFRR_Down', list_filter(fields, lambda x: x.name = 'aFRR_DownCapPriceDKK')[1].value
+from cur where dataset = 'afrr' and price_area in ('DK1', 'DK2')
+"""
+
+MFRR_PRICES_SQL = CURRENT_RECORDS_SQL + """
+select price_area, ts, 'mFRR_Up' as service,
+       list_filter(fields, lambda x: x.name = 'mFRR_UpPriceDKK')[1].value as price
+from cur where dataset = 'mfrr' and price_area in ('DK1', 'DK2')
+union all
+select price_area, ts, 'mFRR_Down', list_filter(fields, lambda x: x.name = 'mFRR_DownPriceDKK')[1].value
+from cur where dataset = 'mfrr' and price_area in ('DK1', 'DK2')
+"""
+
+PRICE_BINS_SQL = CURRENT_RECORDS_SQL + """
+, spot as (
+    select price_area, ts, list_filter(fields, lambda x: x.name = 'SpotPriceDKK')[1].value as spot
+    from cur where dataset = 'spot' and price_area in ('DK1', 'DK2')
+), edges as (select [-500.0, 111.0, 722.0, 1333.0, 1944.0, 2556.0, 3167.0, 3778.0, 4389.0, 5000.0] as e)
+select price_area, ts, spot, b as bin, e[b + 1] as lower, e[b + 2] as upper
+from (
+    select price_area, ts, spot, e,
+           case when spot > -500 and spot <= 5000
+                then cast(len(list_filter(e, lambda x: x < spot)) - 1 as integer) end as b
+    from spot, edges
+)
+"""
+
+CLEARING_ORDER_SQL = """
+select service, clearing_order,
+       cast(row_number() over (order by clearing_order, service) as integer) as rank,
+       up, down, nem, load_factor, running, energy_res, area
+from reserve_services where active > 0
+"""
+
+COMMITMENT_INTAKE_SQL = """
+with d as (select distinct * from sold_capacity),
+s as (select site_id, product, ts, sum(mw) as mw from d group by all)
+select s.site_id, s.product, s.ts, s.mw,
+       s.product = 'DA' or r.service is not null as known,
+       s.product = 'DA' or coalesce(r.active = 1, false) as active
+from s left join reserve_services r on r.service = s.product
+where s.site_id in (select site_id from sites)
+"""
+
+ASSET_TABLES_READ_SQL = """
+with u as (select * from units qualify row_number() over (partition by site_id, unit) = 1),
+k as (
+    select u.*, case
+        when lower(trim(kind)) in ('plant', 'chp', 'boiler') then 'plant'
+        when lower(trim(kind)) in ('hp', 'heat_pump') then 'heat_pump'
+        when lower(trim(kind)) = 'battery' then 'battery' end as k
+    from u
+)
+select k.site_id, k.unit, k.k as kind, upper(trim(s.area)) as area, s.dso, s.charge_code,
+       k.start_cost, k.capacity, k.initial,
+       k.k is not null and not (k.k = 'battery' and (k.capacity is null or k.initial is null)) as valid
+from k join sites s using (site_id)
+"""
