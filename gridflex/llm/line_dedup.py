@@ -28,24 +28,28 @@ EDIT_WORDS = 10
 # Documents whose line numbers may be broadcast to fetch or rewrite texts; beyond it they are joined by shuffle.
 BROADCAST_IDS = 250_000
 
+_WHITE = " \t\n\v\f\r"
 _BREAK = r"[\x20\x09-\x0D]+"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, _BREAK), lambda x: x != "")
+    """The words of a line; one empty word if it has none."""
+    return F.split(F.btrim(line, F.lit(_WHITE)), _BREAK)
 
 
-def _n_words(line: Column) -> Column:
-    return F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+def _counts(line: Column) -> Column:
+    """Whether a line has ``LEAST_WORDS`` words; reads no further than it must."""
+    word = r"[^\x20\x09-\x0D]"
+    return line.rlike(_BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
 
 
 def _halves() -> Column:
-    """Hashes of the first and last half of ``words``; even lines also have those of lines a word shorter."""
+    """Hashes of the first and last half of the words of ``spaced``; even lines also have those of a word less."""
 
     def of(size: Column) -> list[Column]:
         return [
-            F.xxhash64(F.lit("first"), size, F.slice("words", F.lit(1), size)),
-            F.xxhash64(F.lit("last"), size, F.slice("words", F.col("n_words") - size + 1, size)),
+            F.xxhash64(F.lit(side), size, F.call_function("substring_index", F.col("spaced"), F.lit(" "), sign * size))
+            for side, sign in (("first", 1), ("last", -1))
         ]
 
     half = F.floor(F.col("n_words") / 2).cast("int")
@@ -56,40 +60,44 @@ def _halves() -> Column:
     )
 
 
-def _neighbourhood() -> Column:
-    """Keys of the line in ``words`` whole and with each word left out: ``key`` and ``role``.
+def _short(*parts: Column) -> Column:
+    """A hash of 44 bits, of which half a million can be added up."""
+    return F.shiftright(F.xxhash64(*parts), 20)
+
+
+def _with_sums(lines: DataFrame) -> DataFrame:
+    """``lines`` with sums over the hashes of ``words`` by place (``placed``) and of neighbours (``linked``)."""
+    total = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    end = F.array(F.lit(""))
+    links = F.zip_with(F.concat(end, "words"), F.concat("words", end), lambda a, b: _short(a, b))
+    return lines.withColumns({"placed": total(F.transform("words", lambda w, i: _short(w, i))), "linked": total(links)})
+
+
+def _neighbourhood(lines: DataFrame) -> DataFrame:
+    """Keys of every line whole and with each word left out: ``at``, ``key`` and ``role``.
 
     A key doesn't hash all remaining words anew: it takes what the missing word
     gave off the sum over all of them. Lines with a changed word meet under the
     role 0, whole lines have the role 1, and longer lines that lack a word 2.
     """
-    short = lambda x: F.shiftright(x, 20)
-    total = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    placed = F.transform("words", lambda w, i: short(F.xxhash64(w, i)))
-    # Each word with the next; the line's ends count as empty words.
-    ring = F.concat(F.array(F.lit("")), "words", F.array(F.lit("")))
-    link = lambda a, b: short(F.xxhash64(a, b))
-    links = F.transform(F.sequence(F.lit(1), F.col("n_words") + 1), lambda i: link(ring[i - 1], ring[i]))
-    key = lambda role, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(role).alias("role"))
-
-    def emit(state: Column) -> Column:
-        changed = F.transform(
-            "words", lambda w, i: key(0, F.lit("changed"), i, F.col("n_words"), state["placed"] - short(F.xxhash64(w, i)))
-        )
-        shorter = F.transform(
-            "words",
-            lambda w, i: key(
-                2,
-                F.lit("extra"),
-                F.col("n_words") - 1,
-                state["links"] - link(ring[i], w) - link(w, ring[i + 2]) + link(ring[i], ring[i + 2]),
-            ),
-        )
-        whole = F.array(key(1, F.lit("extra"), F.col("n_words"), state["links"]))
-        return F.concat(changed, shorter, whole)
-
-    sums = F.struct(total(placed).alias("placed"), total(links).alias("links"))
-    return F.transform(F.array(sums), emit)[0]
+    at, size, end = F.struct("doc_id", "line_no").alias("at"), F.col("n_words"), F.array(F.lit(""))
+    before, after = F.concat(end, F.slice("words", 1, size - 1)), F.concat(F.slice("words", 2, size), end)
+    each = lines.select(
+        at,
+        "n_words",
+        "placed",
+        "linked",
+        F.posexplode(F.arrays_zip(before.alias("a"), F.col("words").alias("w"), after.alias("b"))).alias("i", "x"),
+    ).select("*", "x.*")
+    changed = F.xxhash64(F.lit("changed"), "i", size, F.col("placed") - _short(F.col("w"), F.col("i")))
+    a, w, b = F.col("a"), F.col("w"), F.col("b")
+    shorter = F.xxhash64(F.lit("extra"), size - 1, F.col("linked") - _short(a, w) - _short(w, b) + _short(a, b))
+    left_out = each.select("at", changed.alias("changed"), shorter.alias("shorter"))
+    return (
+        left_out.select("at", F.posexplode(F.array("changed", "shorter")).alias("role", "key"))
+        .select("at", "key", (2 * F.col("role")).alias("role"))
+        .union(lines.select(at, F.xxhash64(F.lit("extra"), size, F.col("linked")), F.lit(1)))
+    )
 
 
 def _edited_once(a: Column, b: Column) -> Column:
@@ -102,19 +110,26 @@ def _edited_once(a: Column, b: Column) -> Column:
     return common(a, b) + common(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines long enough to count as repeated: ``doc_id``, ``line_no`` (from 0) and ``line``."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(_counts(F.col("line")))
+
+
 def _first_lines(docs: DataFrame) -> DataFrame:
     """The first of all equal lines, by document and line number: ``doc_id``, ``line_no``, ``halves``."""
     lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumn("n_words", F.size("words"))
-        .where(F.col("n_words") >= LEAST_WORDS)
+        _lines(docs)
+        .withColumn("spaced", F.regexp_replace(F.btrim("line", F.lit(_WHITE)), _BREAK, " "))
+        .withColumn("n_words", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1)
     )
-    # Two hashes make 128 bits; equal lines also have the same halves.
+    # Two hashes make 128 bits. Equal lines have equal halves; as a key these are hashed before anything is sorted.
     return (
-        lines.groupBy(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"))
-        .agg(F.min(F.struct("doc_id", "line_no", _halves().alias("halves"))).alias("first"))
-        .select("first.*")
+        lines.groupBy(
+            F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"), _halves().alias("halves")
+        )
+        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+        .select("first.*", "halves")
     )
 
 
@@ -126,14 +141,14 @@ def _edited_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
         halves.join(shared, "half").groupBy("doc_id").agg(F.array_distinct(F.collect_list("line_no")).alias("chosen"))
     )
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
-    lines = kept(
+    lines = (
         join_small(docs, kept(chosen), "doc_id", max_rows=BROADCAST_IDS)
         .select("doc_id", F.explode(F.filter(numbered, lambda x: F.array_contains("chosen", x["line_no"]))).alias("x"))
         .select("doc_id", "x.line_no", _words(F.col("x.line")).alias("words"))
         .withColumn("n_words", F.size("words"))
     )
-    at = F.struct("doc_id", "line_no")
-    keys = lines.select(at.alias("at"), F.explode(_neighbourhood()).alias("x")).select("at", "x.*")
+    lines = kept(_with_sums(lines))
+    at, keys = F.struct("doc_id", "line_no"), _neighbourhood(lines)
     earliest = (
         keys.groupBy("key")
         .agg(
@@ -168,25 +183,25 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     first = kept(_first_lines(texts))
     stays = first.join(_edited_lines(texts, first), ["doc_id", "line_no"], "left_anti")
-    stays = stays.groupBy("doc_id").agg(F.collect_set("line_no").alias("_stays"))
-    eligible = F.size(F.filter(F.split("text", "\n"), lambda x: _n_words(x) >= LEAST_WORDS))
+    numbers = F.collect_set("line_no")
     # Only documents that lose lines are rewritten.
     touched = kept(
-        texts.select("doc_id", eligible.alias("eligible"))
-        .join(stays, "doc_id", "left")
-        .select(F.col("doc_id").alias("_id"), F.coalesce("_stays", F.array().cast("array<int>")).alias("_stays"), "eligible")
-        .where("size(_stays) < eligible")
-        .drop("eligible")
-        .dropDuplicates(["_id"])
+        _lines(texts)
+        .groupBy("doc_id")
+        .agg(numbers.alias("all"))
+        .join(stays.groupBy("doc_id").agg(numbers.alias("stay")), "doc_id", "left")
+        .select(
+            F.col("doc_id").alias("_id"),
+            F.array_except("all", F.coalesce("stay", F.array().cast("array<int>"))).alias("_gone"),
+        )
+        .where("size(_gone) > 0")
     )
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x, i: (_n_words(x) < LEAST_WORDS) | F.array_contains("_stays", i))
-    size = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n")))
     return (
         join_small(docs, touched, docs["doc_id"] == touched["_id"], "left", BROADCAST_IDS)
-        .withColumn("n_lines", size)
-        .withColumn("_left", F.when(F.col("_stays").isNotNull(), left))
-        .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_left"), F.lit(0)))
-        .withColumn("text", F.coalesce(F.array_join("_left", "\n"), "text"))
-        .drop("_id", "_stays", "_left")
+        .withColumn("n_lines", F.coalesce(breaks + 1, F.lit(0)))
+        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
+        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        .drop("_id", "_gone")
     )
