@@ -43,21 +43,24 @@ def _counts(line: Column) -> Column:
     return line.rlike(_BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
 
 
+def _spaced(line: Column) -> Column:
+    """``line`` with one space between words; most lines are like that already."""
+    return F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, _BREAK, " ")).otherwise(line)
+
+
 def _halves() -> Column:
     """Hashes of the first and last half of the words of ``spaced``; even lines also have those of a word less."""
 
-    def of(size: Column) -> list[Column]:
-        return [
-            F.xxhash64(F.lit(side), size, F.call_function("substring_index", F.col("spaced"), F.lit(" "), sign * size))
-            for side, sign in (("first", 1), ("last", -1))
-        ]
+    def of(size: Column) -> Column:
+        part = lambda sign: F.call_function("substring_index", F.col("spaced"), F.lit(" "), sign * size)
+        return F.array(F.xxhash64(F.lit("first"), size, part(1)), F.xxhash64(F.lit("last"), size, part(-1)))
 
     half = F.floor(F.col("n_words") / 2).cast("int")
-    return (
-        F.when(F.col("n_words") < EDIT_WORDS, F.array().cast("array<bigint>"))
-        .when(F.col("n_words") % 2 == 0, F.array(*of(half), *of(half - 1)))
-        .otherwise(F.array(*of(half)))
+    sizes = F.filter(
+        F.array(half, F.when(F.col("n_words") % 2 == 0, half - 1)), lambda x: x.isNotNull() & (F.col("n_words") >= EDIT_WORDS)
     )
+    # A function over the sizes keeps the generated code of this stage small enough to be compiled.
+    return F.flatten(F.transform(sizes, of))
 
 
 def _short(*parts: Column) -> Column:
@@ -120,7 +123,7 @@ def _first_lines(docs: DataFrame) -> DataFrame:
     """The first of all equal lines, by document and line number: ``doc_id``, ``line_no``, ``halves``."""
     lines = (
         _lines(docs)
-        .withColumn("spaced", F.regexp_replace(F.btrim("line", F.lit(_WHITE)), _BREAK, " "))
+        .withColumn("spaced", _spaced(F.btrim("line", F.lit(_WHITE))))
         .withColumn("n_words", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1)
     )
     # Two hashes make 128 bits. Equal lines have equal halves; as a key these are hashed before anything is sorted.
