@@ -38,9 +38,9 @@ def _words(line: Column) -> Column:
 
 
 def _counts(line: Column) -> Column:
-    """Whether a line has ``LEAST_WORDS`` words; reads no further than it must."""
+    """Whether a line has ``LEAST_WORDS`` words; reads no further than it must, and never twice."""
     word = r"[^\x20\x09-\x0D]"
-    return line.rlike(_BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
+    return line.rlike(r"^[\x20\x09-\x0D]*+" + _BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
 
 
 def _spaced(line: Column) -> Column:
@@ -178,11 +178,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     smallest ``doc_id``, then the first in the text. A line goes if an earlier
     one is equal and has ``LEAST_WORDS`` words or more, or is one changed,
     missing or extra word off and has ``EDIT_WORDS`` or more. Adds ``n_lines``
-    and ``n_removed``; all other columns stay.
+    and ``n_removed``; all other columns stay, but for ``_id`` and ``_gone``.
 
     A null or empty text and rows without an id stay as they are. Rows that
     repeat an id count as one document and are all cleaned alike.
     """
+    docs = docs.drop("_id", "_gone")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     first = kept(_first_lines(texts))
     stays = first.join(_edited_lines(texts, first), ["doc_id", "line_no"], "left_anti")

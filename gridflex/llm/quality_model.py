@@ -128,9 +128,9 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher for better text) and ``predicted`` (1 from 0.5 on).
 
     Every row is scored by its whole text alone; a null text counts as an empty
-    one. Without a model all scores are 0.5.
+    one. Without a model all scores are 0.5. Columns of these names are replaced.
     """
-    kind = docs.schema
+    docs = docs.drop("score", "predicted")
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,5 +139,5 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
             batch["predicted"] = (batch["score"] >= 0.5).astype("int32")
             yield batch
 
-    names = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in kind)
+    names = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in docs.schema)
     return docs.mapInPandas(scored, f"{names}, score double, predicted int")
