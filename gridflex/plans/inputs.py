@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflex.functions.scalar import BID_EDGES, local_time, price_bin
-from gridflex.operators import curves
+from gridflex.operators import curves, planning
 from gridflex.plans.fleet import PERIOD_END, PERIOD_START, Fleet
 from gridflex.sources import assets, market, plans, tariffs, weather
 from gridflex.sources.commitments import commitment_table
@@ -28,6 +28,27 @@ def spot_prices(spark: SparkSession, root: str, areas=("DK1", "DK2")) -> DataFra
     return market.spot_prices(Fleet(spark, root).current_records, list(areas))
 
 
+def spot_price_forecast(spark: SparkSession, root: str, first_day: str = "2024-10-15") -> DataFrame:
+    """Spot prices from ``first_day`` on beside their forecast from earlier days."""
+    return market.price_forecast(market.spot_prices(Fleet(spark, root).current_records), first_day)
+
+
+def planning_day_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's prices and weather as they were known when the day began, without hindsight."""
+    f = Fleet(spark, root)
+    return planning.planning_day_inputs(
+        f.table("sites"), f.table("market_records"), f.table("weather_forecasts"),
+        market.period_hours(spark, PERIOD_START, PERIOD_END),
+    )
+
+
+def heat_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """How far heat demand planned from weather forecasts misses the observed one, per site and days ahead."""
+    f = Fleet(spark, root)
+    observed = weather.observation_hours(f.table("weather_observations"), PERIOD_START, PERIOD_END)
+    return planning.heat_forecast_error(f.table("sites"), f.table("weather_forecasts"), observed)
+
+
 def fcr_dk1_prices(spark: SparkSession, root: str) -> DataFrame:
     return market.fcr_dk1_prices(Fleet(spark, root).current_records)
 

@@ -65,6 +65,16 @@ def current_records(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_deliveries(records: DataFrame) -> DataFrame:
+    """The landed records that ``current_records`` would choose, in their landed form."""
+    hour = parse_wall_time("hour_utc")
+    row = F.struct(*records.columns)
+    winners = records.filter(hour.isNotNull()).groupBy(*SERIES, hour.alias("ts")).agg(
+        F.max_by(row, F.struct("published_at", "record_id")).alias("w")
+    )
+    return winners.select("w.*")
+
+
 def feed_load(records: DataFrame) -> DataFrame:
     """Typed hourly price table: one row per field of each current record."""
     cur = current_records(records)
@@ -235,3 +245,30 @@ def local_wall_times(records: DataFrame) -> DataFrame:
             "feed_matches",
         )
     )
+
+
+def price_forecast(spot: DataFrame, first_day: str, days: int = 3) -> DataFrame:
+    """Forecast of each local day's hourly prices, made at its midnight: price_area, ts, spot, forecast.
+
+    The forecast is the median price of the same local hour over the last
+    ``days`` days: prices follow the level of the last few days, and the median
+    ignores single spikes. Where all of those are missing, the mean of all the
+    area's earlier prices stands in, then that of all areas, then 0.
+    """
+    day, hour = F.to_date("ts_local"), F.hour("ts_local")
+    rows = spot.withColumns({"day": F.unix_date(day), "hour": hour})
+    by_hour = rows.groupBy("price_area", "day", "hour").agg(F.avg("spot").alias("price"))
+    recent = Window.partitionBy("price_area", "hour").orderBy("day").rowsBetween(-days, -1)
+    earlier = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    in_area = Window.partitionBy("price_area").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    last, n = F.array_sort(F.collect_list("price").over(recent)), F.count("price").over(recent)
+    low, high = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
+    forecast = F.coalesce(
+        F.when(n > 0, (F.get(last, low) + F.get(last, high)) / 2), F.avg("price").over(in_area), F.avg("price").over(earlier), F.lit(0.0)
+    )
+    known = by_hour.select("price_area", "day", "hour", forecast.alias("forecast"))
+    return (
+        rows.filter(day >= F.lit(first_day).cast("date"))
+        .join(known, ["price_area", "day", "hour"])
+        .select("price_area", "ts", "spot", "forecast")
+    )

@@ -44,6 +44,17 @@ def with_heat_curves(hours: DataFrame) -> DataFrame:
     )
 
 
+def forecast_values(forecasts: DataFrame) -> DataFrame:
+    """Every value of every run: lat, lon, ts (the hour it is valid for), issued_at, temperature (deg C)."""
+    return forecasts.dropDuplicates(["issued_at", "lat", "lon", "step"]).select(
+        "lat",
+        "lon",
+        parse_utc_instant("step").alias("ts"),
+        parse_utc_instant("issued_at").alias("issued_at"),
+        (F.col("temperature_0m") - KELVIN).alias("temperature"),
+    )
+
+
 def forecast_hours(forecasts: DataFrame, start: str, end: str, extend_days: int = 3) -> DataFrame:
     """Hourly forecast temperature (deg C) per grid point and valid hour.
 
@@ -53,15 +64,8 @@ def forecast_hours(forecasts: DataFrame, start: str, end: str, extend_days: int
     """
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.timestamp_add("DAY", F.lit(extend_days), F.lit(end).cast("timestamp_ntz"))
-    parsed = forecasts.dropDuplicates(["issued_at", "lat", "lon", "step"]).select(
-        "lat",
-        "lon",
-        parse_utc_instant("step").alias("ts"),
-        parse_utc_instant("issued_at").alias("issued_at"),
-        (F.col("temperature_0m") - KELVIN).alias("temperature"),
-    )
     latest = (
-        parsed.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+        forecast_values(forecasts).filter((F.col("ts") >= lo) & (F.col("ts") < hi))
         .groupBy("lat", "lon", "ts")
         .agg(F.max_by(F.struct("issued_at", "temperature"), "issued_at").alias("w"))
     )

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from gridflex.operators.joins import small
 from gridflex.sources.plans import PLAN_COLUMNS, STORE, _latest
-from gridflex.sources.tables import SCHEMAS
+from gridflex.sources.tables import SCHEMAS, read_table
+from gridflex.streaming.changes import consume, landed_stream, table_files, write_batch
 
 
 def state_root(spark: SparkSession) -> str:
@@ -65,39 +66,17 @@ def run_plan_stream(spark: SparkSession, source: str, sites: DataFrame | None, u
     table; running again with the same ``out_dir`` resumes where it stopped.
     Without ``sites`` and ``units`` only the period is checked.
     """
-    reader = spark.readStream.schema(SCHEMAS["dispatch_plans"])
-    if os.path.isfile(source):
-        # A table landed as one file: watch its folder for that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
     changes = os.path.join(out_dir, "changes")
     quarantine = os.path.join(out_dir, "quarantine")
     site_keys = small(sites.select("site_id").distinct(), 5_000_000) if sites is not None else None
     unit_keys = small(units.select("site_id", "unit").distinct(), 20_000_000) if units is not None else None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        flagged = _validate(batch, site_keys, unit_keys, start, end).withColumn("batch_id", F.lit(batch_id))
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        (
-            flagged.filter(F.col("reason").isNotNull())
-            .write.mode("overwrite").options(**writer_opts).partitionBy("batch_id").parquet(quarantine)
-        )
-        good = _latest(flagged.filter(F.col("reason").isNull()).select(*PLAN_COLUMNS)).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        good.write.mode("overwrite").options(**writer_opts).partitionBy("batch_id").parquet(changes)
-
-    query = (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+        flagged = _validate(batch, site_keys, unit_keys, start, end)
+        write_batch(flagged.filter(F.col("reason").isNotNull()), batch_id, quarantine)
+        write_batch(_latest(flagged.filter(F.col("reason").isNull()).select(*PLAN_COLUMNS)), batch_id, changes)
+
+    return consume(landed_stream(spark, "dispatch_plans", source, max_files_per_trigger), upsert, out_dir)
 
 
 def current_from_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -111,10 +90,8 @@ def current_from_changes(spark: SparkSession, out_dir: str) -> DataFrame:
 def plan_stream_intake(spark: SparkSession, root: str, start: str = "2024-10-01 00:00:00",
                        end: str = "2024-12-01 00:00:00") -> DataFrame:
     """Run the streaming intake over the landed plans of ``root`` and return the current plan table."""
-    from gridflex.sources.tables import read_table, table_path
-
     out_dir = os.path.join(state_root(spark), f"plan-stream-{uuid.uuid4().hex}")
-    run_plan_stream(spark, table_path(root, "dispatch_plans"), read_table(spark, root, "sites"),
+    run_plan_stream(spark, table_files(root, "dispatch_plans"), read_table(spark, root, "sites"),
                     read_table(spark, root, "units"), out_dir, start, end)
     return current_from_changes(spark, out_dir)
 
@@ -141,8 +118,6 @@ def plan_totals_stream(spark: SparkSession, root: str, start: str = "2024-10-01
     Replaced revisions drop out because the totals are taken over the current
     table, which keeps only the winning row of each plan key.
     """
-    from gridflex.sources.tables import table_path
-
     out_dir = os.path.join(state_root(spark), f"plan-totals-{uuid.uuid4().hex}")
-    run_plan_stream(spark, table_path(root, "dispatch_plans"), None, None, out_dir, start, end)
+    run_plan_stream(spark, table_files(root, "dispatch_plans"), None, None, out_dir, start, end)
     return plan_totals(current_from_changes(spark, out_dir))
