@@ -4,9 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers have a form of their
 own. A name or a nickname beside them has none, but it may tell just as much:
 if nearly every use of a term in the corpus is beside one address, the term
 reveals the address. How much it reveals is the information still missing
-about the entity once the term is read, estimated from how often they occur
-together. Terms that leave almost nothing open are removed, those that leave
-little are replaced by a general mark.
+about the entity once the term is read, estimated from the share of the term's
+texts in which it is beside the entity. Terms that leave almost nothing open
+are removed, those that leave little are replaced by a general mark.
 """
 
 from __future__ import annotations
@@ -34,9 +34,12 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 # Characters on either side of an entity whose terms are beside it.
 BESIDE = 60
 TERM = r"\p{L}{3,}+"
+# An address is one token, so its parts don't count as uses of a term.
+TOKEN = f"{PATTERNS[0]}|{TERM}"
 
-# Different surroundings in which a term must be beside an entity; copies of one text count once.
-SURROUNDINGS = 5
+# Surroundings without the entity that are assumed besides those seen. So a term seen beside an entity once is
+# generalised at most, and one that is seen there in two different places and nowhere else is removed.
+UNSEEN = 0.5
 
 # Bits about the entity that a removed and a generalised term leave open at most.
 REMOVED, GENERALISED = 0.5, 1.0
@@ -65,24 +68,35 @@ def _valid(kind: int, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, of the same length."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+
+
+def _used(docs: DataFrame) -> DataFrame:
+    """Every term once for each row of ``docs`` that uses it: the other columns and ``term``."""
+    words = F.array_distinct(F.regexp_extract_all(_folded(F.col("text")), F.lit(TOKEN), F.lit(0)))
+    return docs.withColumn("word", F.explode(words)).withColumn("term", F.xxhash64("word")).drop("text", "word")
+
+
 def _terms(text: Column, shift: Column) -> Column:
     found = matches(text, TERM, 4, lambda hit: F.lit(True))
     return F.transform(
         found,
         lambda x: F.struct(
-            (x["start"] + shift).alias("start"), (x["end"] + shift).alias("end"), F.xxhash64(F.lower(x["value"])).alias("term")
+            (x["start"] + shift).alias("start"), (x["end"] + shift).alias("end"), F.xxhash64(_folded(x["value"])).alias("term")
         ),
     )
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """Every term beside every entity: ``doc_id``, ``entity``, ``surroundings``, ``start``, ``end``, ``term``."""
+    """Every term beside every entity: ``doc_id``, ``copy``, ``entity``, ``surroundings``, ``start``, ``end``, ``term``."""
     entity = F.xxhash64("x.kind", F.lower("x.value")).alias("entity")
     terms = F.concat(_terms(F.col("x.before"), F.col("x.before_start")), _terms(F.col("x.after"), F.col("x.end")))
     return (
-        found.select("doc_id", F.explode("beside").alias("x"))
-        .select("doc_id", entity, F.xxhash64("x.before", "x.after").alias("surroundings"), F.explode(terms).alias("t"))
-        .select("doc_id", "entity", "surroundings", "t.*")
+        found.select("doc_id", "copy", F.explode("beside").alias("x"))
+        .select("doc_id", "copy", entity, F.xxhash64("x.before", "x.after").alias("surroundings"), F.explode(terms).alias("t"))
+        .select("doc_id", "copy", "entity", "surroundings", "t.*")
     )
 
 
@@ -91,7 +105,7 @@ def find(docs: DataFrame) -> DataFrame:
 
     Both are arrays of start, kind (from 0 in ``KINDS``), end and value.
     ``base`` has what the patterns match; ``added`` the terms that reveal it.
-    Counts cover the whole corpus. A null text counts as an empty one. Rows
+    Counts cover the whole corpus; equal texts count once. A null text counts as an empty one. Rows
     without an id have no added terms. Rows that repeat an id count as one
     document. Other columns are ignored.
     """
@@ -111,24 +125,27 @@ def find(docs: DataFrame) -> DataFrame:
         )
 
     found = kept(
-        docs.withColumn("base", base).select("doc_id", "base", F.transform("base", beside).alias("beside"))
+        docs.withColumn("base", base).select(
+            "doc_id", F.xxhash64("text").alias("copy"), "base", F.transform("base", beside).alias("beside")
+        )
     )
     mentions = _mentions(found.where("doc_id is not null"))
-    together = (
-        mentions.groupBy("entity", "term")
-        .agg(F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("doc_id", "start").alias("near"))
-        .where(F.col("surroundings") >= SURROUNDINGS)
+    together = kept(
+        mentions.groupBy("entity", "term").agg(
+            F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("copy").alias("near")
+        )
     )
-    together = kept(together)
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("word"))
-    # Only the terms in question are counted, over all documents.
+    copies = found.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1")
+    texts = join_small(docs.withColumn("copy", F.xxhash64("text")), copies, "copy", "left").select("text", "copies")
+    # Only the terms in question are counted, over all documents. The copies of a text add up to one.
     used = (
-        words.select(F.xxhash64("word").alias("term"))
+        _used(texts)
         .join(small(together.select("term").distinct()), "term")
         .groupBy("term")
-        .agg(F.count("*").alias("used"))
+        .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("used"))
     )
-    missing = -F.log2(F.least(F.col("near") / F.col("used"), F.lit(1.0)))
+    seen = F.col("surroundings") / (F.col("surroundings") + UNSEEN)
+    missing = -F.log2(seen * F.least(F.col("near") / F.col("used"), F.lit(1.0)))
     revealing = (
         together.join(used, "term")
         .withColumn("missing", missing)

@@ -120,6 +120,22 @@ def test_terms_that_reveal_a_person_are_removed(documents):
     assert all(clean[i] == text for i, text in rows[8:])
 
 
+def test_a_name_beside_a_rare_address_is_removed(documents):
+    rows = [
+        (1, "Please ask Zorblax at zorblax@mail.example for the key"),
+        (2, "The garden belongs to Zorblax (zorblax@mail.example), who wrote the key"),
+        (3, "Call Quennit, +45 12 34 56 78, for the key"),
+        (6, "All mail goes to zorblax@mail.example"),
+    ]
+    # Copies add nothing to what is known of a term, and ordinary words stay.
+    rows += [(4, rows[2][1]), (5, rows[2][1])] + [(10 + i, f"Please ask who wrote for the key, call {i}") for i in range(9)]
+    docs = documents(rows)
+    clean = {x.doc_id: x.text for x in personal_data.sanitised(docs, personal_data.find(docs)).collect()}
+    assert clean[1] == "Please ask  at [EMAIL] for the key"
+    assert "Zorblax" not in clean[2] and "who wrote the key" in clean[2]
+    assert clean[3] == clean[4] == clean[5] == "Call [NAME], [PHONE], for the key"
+
+
 def test_personal_data_has_valid_numbers(documents):
     text = "a@b.c_d@e.f 1.2.3.4 1.2.3.400; 4111 1111 1111 1111, 4111111111111112 +45 (12) 34-56-78 +1 2 x"
     got = personal_data.find(documents([(1, text)])).first().base
