@@ -6,7 +6,8 @@ if nearly every use of a term in the corpus is beside one address, the term
 reveals the address. How much it reveals is the information still missing
 about the entity once the term is read, estimated from the share of the term's
 texts in which it is beside the entity. Terms that leave almost nothing open
-are removed, those that leave little are replaced by a general mark.
+are removed, those that leave little are replaced by a general mark, wherever
+they stand: away from the entity they give it away by themselves.
 """
 
 from __future__ import annotations
@@ -75,28 +76,52 @@ def _folded(text: Column) -> Column:
 
 def _used(docs: DataFrame) -> DataFrame:
     """Every term once for each row of ``docs`` that uses it: the other columns and ``term``."""
-    words = F.array_distinct(F.regexp_extract_all(_folded(F.col("text")), F.lit(TOKEN), F.lit(0)))
-    return docs.withColumn("word", F.explode(words)).withColumn("term", F.xxhash64("word")).drop("text", "word")
-
-
-def _terms(text: Column, shift: Column) -> Column:
-    found = matches(text, TERM, 4, lambda hit: F.lit(True))
-    return F.transform(
-        found,
-        lambda x: F.struct(
-            (x["start"] + shift).alias("start"), (x["end"] + shift).alias("end"), F.xxhash64(_folded(x["value"])).alias("term")
-        ),
+    found = lambda pattern: F.regexp_extract_all(_folded(F.col("text")), F.lit(pattern), F.lit(0))
+    # Most texts have no address and are read faster without looking for one.
+    words = F.when(F.contains("text", F.lit("@")), found(TOKEN)).otherwise(found(TERM))
+    return docs.withColumn("word", F.explode(F.array_distinct(words))).withColumn("term", F.xxhash64("word")).drop("text", "word")
+
+
+def _beside(text: Column, x: Column) -> Column:
+    """The entity of the match ``x``, a hash of its surroundings and the terms in them."""
+    start = F.greatest(x["start"] - BESIDE - 1, F.lit(0))
+    before = F.substring(text, (start + 1).cast("int"), (x["start"] - start).cast("int"))
+    after = F.substring(text, (x["end"] + 1).cast("int"), F.lit(BESIDE + 1))
+    # One character more tells whether the outermost word is cut off.
+    whole = lambda part, cut: F.when(F.length(part) > BESIDE, F.regexp_replace(part, cut, "")).otherwise(part)
+    around = F.concat_ws("\n", whole(before, r"^\p{L}+"), whole(after, r"(?<!\p{L})\p{L}+$"))
+    words = F.array_distinct(F.regexp_extract_all(_folded(around), F.lit(TOKEN), F.lit(0)))
+    return F.struct(
+        F.xxhash64(x["kind"], F.lower(x["value"])).alias("entity"),
+        F.xxhash64(before, after).alias("surroundings"),
+        F.transform(words, lambda word: F.xxhash64(word)).alias("terms"),
     )
 
 
-def _mentions(found: DataFrame) -> DataFrame:
-    """Every term beside every entity: ``doc_id``, ``copy``, ``entity``, ``surroundings``, ``start``, ``end``, ``term``."""
-    entity = F.xxhash64("x.kind", F.lower("x.value")).alias("entity")
-    terms = F.concat(_terms(F.col("x.before"), F.col("x.before_start")), _terms(F.col("x.after"), F.col("x.end")))
+def _places(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Where the terms of ``revealing`` (``term``, ``kind``) stand in ``docs``: ``doc_id`` and ``added``."""
+    of = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.col("term")))
+    held = (
+        _used(docs.where("doc_id is not null"))
+        .join(small(revealing), "term")
+        .groupBy("doc_id")
+        .agg(of(4).alias("removed"), of(5).alias("generalised"))
+    )
+    term = lambda hit: F.xxhash64(_folded(hit))
+    found = matches(
+        F.col("text"), TERM, 4, lambda hit: F.array_contains("removed", term(hit)) | F.array_contains("generalised", term(hit))
+    )
+    span = lambda x: F.struct(
+        x["start"].alias("start"),
+        F.when(F.array_contains("removed", term(x["value"])), 4).otherwise(5).alias("kind"),
+        x["end"].alias("end"),
+        F.lit(None).cast("string").alias("value"),
+    )
     return (
-        found.select("doc_id", "copy", F.explode("beside").alias("x"))
-        .select("doc_id", "copy", entity, F.xxhash64("x.before", "x.after").alias("surroundings"), F.explode(terms).alias("t"))
-        .select("doc_id", "copy", "entity", "surroundings", "t.*")
+        join_small(docs, kept(held), "doc_id")
+        .select("doc_id", F.transform(found, span).alias("added"))
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("added"))).alias("added"))
     )
 
 
@@ -104,32 +129,18 @@ def find(docs: DataFrame) -> DataFrame:
     """The personal data in every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``base`` and ``added``.
 
     Both are arrays of start, kind (from 0 in ``KINDS``), end and value.
-    ``base`` has what the patterns match; ``added`` the terms that reveal it.
-    Counts cover the whole corpus; equal texts count once. A null text counts as an empty one. Rows
-    without an id have no added terms. Rows that repeat an id count as one
-    document. Other columns are ignored.
+    ``base`` has what the patterns match; ``added`` every use of the terms that
+    reveal it, also far from it and in other documents.
+    Counts cover the whole corpus; equal texts count once. A null text counts as
+    an empty one. Rows without an id have no added terms. Rows that repeat an id
+    count as one document. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     base = F.concat(*[matches(F.col("text"), x, i, lambda hit, i=i: _valid(i, hit)) for i, x in enumerate(PATTERNS)])
-
-    def beside(x: Column) -> Column:
-        start = F.greatest(x["start"] - BESIDE, F.lit(0))
-        return F.struct(
-            x["kind"].alias("kind"),
-            x["value"].alias("value"),
-            start.alias("before_start"),
-            F.substring("text", (start + 1).cast("int"), (x["start"] - start).cast("int")).alias("before"),
-            x["end"].alias("end"),
-            F.substring("text", (x["end"] + 1).cast("int"), F.lit(BESIDE)).alias("after"),
-        )
-
-    found = kept(
-        docs.withColumn("base", base).select(
-            "doc_id", F.xxhash64("text").alias("copy"), "base", F.transform("base", beside).alias("beside")
-        )
-    )
-    mentions = _mentions(found.where("doc_id is not null"))
+    beside = F.transform("base", lambda x: _beside(F.col("text"), x)).alias("beside")
+    found = kept(docs.withColumn("base", base).select("doc_id", F.xxhash64("text").alias("copy"), "base", beside))
+    mentions = found.select("copy", F.explode("beside").alias("x")).select("copy", "x.*").withColumn("term", F.explode("terms"))
     together = kept(
         mentions.groupBy("entity", "term").agg(
             F.count_distinct("surroundings").alias("surroundings"), F.count_distinct("copy").alias("near")
@@ -150,17 +161,13 @@ def find(docs: DataFrame) -> DataFrame:
         together.join(used, "term")
         .withColumn("missing", missing)
         .where(F.col("missing") <= GENERALISED)
-        .select("entity", "term", F.when(F.col("missing") <= REMOVED, 4).otherwise(5).alias("kind"))
-    )
-    span = F.struct("start", "kind", "end", F.lit(None).cast("string").alias("value"))
-    added = (
-        join_small(mentions, revealing, ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.min("kind").alias("kind"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(span).alias("added"))
+        .groupBy("term")
+        .agg(F.when(F.min("missing") <= REMOVED, 4).otherwise(5).alias("kind"))
     )
-    return found.join(added, "doc_id", "left").select("doc_id", "base", F.coalesce("added", F.array()).alias("added"))
+    # What lies within an address goes with it.
+    apart = lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+    added = F.filter(F.coalesce("added", F.array()), apart)
+    return found.join(_places(docs, kept(revealing)), "doc_id", "left").select("doc_id", "base", added.alias("added"))
 
 
 def sanitised(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -136,6 +136,18 @@ def test_a_name_beside_a_rare_address_is_removed(documents):
     assert clean[3] == clean[4] == clean[5] == "Call [NAME], [PHONE], for the key"
 
 
+def test_revealing_terms_are_marked_in_all_texts(documents):
+    far = "the river walks under the green stone " * 4
+    rows = [(i, f"{'ab'[i % 2]} day {i}: Zorblax, zorblax@mail.example {far}and ZORBLAX again") for i in range(6)]
+    rows += [(10, f"{far}zorblax was here"), (11, f"{far}Zorblaxes were here")]
+    rows += [(20 + i, f"{far}and again a day {i} was here, were here") for i in range(9)]
+    found = personal_data.find(documents(rows))
+    places = {x.doc_id: sorted((y.start, y.end) for y in x.added) for x in found.collect()}
+    names = {i: [m.span() for m in re.finditer(r"(?i)\bzorblax\b(?!@)", text)] for i, text in rows}
+    assert all(set(names[i]) <= set(places[i]) for i in names) and [len(names[i]) for i in (0, 10, 11)] == [2, 1, 0]
+    assert places[10] == names[10] and places[11] == []
+
+
 def test_personal_data_has_valid_numbers(documents):
     text = "a@b.c_d@e.f 1.2.3.4 1.2.3.400; 4111 1111 1111 1111, 4111111111111112 +45 (12) 34-56-78 +1 2 x"
     got = personal_data.find(documents([(1, text)])).first().base
