@@ -27,9 +27,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and documents that consist of nothing else."""
+    """Remove lines that repeat earlier ones, and documents of which only lines too short to be compared are left."""
     cleaned = line_dedup.without_repeated_lines(docs)
-    left = F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0)
+    left = (F.col("n_removed") == 0) | F.exists(F.split("text", "\n"), line_dedup.is_compared)
     size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.where(left | F.col("text").isNull()).withColumn("n_chars", size).select(docs.columns)
 

@@ -37,7 +37,7 @@ def _words(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(_WHITE)), _BREAK)
 
 
-def _counts(line: Column) -> Column:
+def is_compared(line: Column) -> Column:
     """Whether a line has ``LEAST_WORDS`` words; reads no further than it must, and never twice."""
     word = r"[^\x20\x09-\x0D]"
     return line.rlike(r"^[\x20\x09-\x0D]*+" + _BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
@@ -116,7 +116,7 @@ def _edited_once(a: Column, b: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines long enough to count as repeated: ``doc_id``, ``line_no`` (from 0) and ``line``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(_counts(F.col("line")))
+    return lines.where(is_compared(F.col("line")))
 
 
 def _first_lines(docs: DataFrame) -> DataFrame:

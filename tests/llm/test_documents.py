@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridflex.llm import line_dedup, mixing, near_dedup, packing, personal_data, quality_model, quality_rules, secret_scan
 from gridflex.llm.signals import describe
 from gridflex.llm.spans import written
@@ -56,6 +57,13 @@ def test_lines_one_word_off_an_earlier_line_go(documents):
     assert got == {1: (rows[0][1], 3, 0), 2: ("ok\nfirst short lines", 4, 2), 3: (two_off, 3, 2)}
 
 
+def test_copies_leave_no_short_lines_behind(spark, documents):
+    text = "Two words\n\nthe river walks under the green stone\nThe end"
+    rows = [(1, text), (2, text), (3, "Other words\nthe river walks under the green stone\na line of its own"), (4, "Two words")]
+    got = {x.doc_id: x.text for x in corpus_pipeline.new_lines(spark, documents(rows), "").collect()}
+    assert got == {1: text, 3: "Other words\na line of its own", 4: "Two words"}
+
+
 def _components(sets, threshold):
     root = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
