@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from gridflex.llm.tables import kept
 from gridflex.operators.joins import join_small
 
-# Lines of fewer words repeat by chance and stay.
-LEAST_WORDS = 3
+# Lines of fewer words and characters repeat by chance. They go only if the lines next to them repeat with them.
+LEAST_WORDS, LEAST_CHARS = 3, 20
+
+# So many characters in a row say as much in scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{8}"
 
 # From so many words on, lines that differ by one word count as repeated: nine tenths are equal.
 EDIT_WORDS = 10
@@ -38,9 +41,11 @@ def _words(line: Column) -> Column:
 
 
 def is_compared(line: Column) -> Column:
-    """Whether a line has ``LEAST_WORDS`` words; reads no further than it must, and never twice."""
+    """Whether a line has ``LEAST_WORDS`` words or is as long without them, so that it hardly repeats by chance."""
     word = r"[^\x20\x09-\x0D]"
-    return line.rlike(r"^[\x20\x09-\x0D]*+" + _BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
+    # Reads no further than it must, and never twice.
+    words = line.rlike(r"^[\x20\x09-\x0D]*+" + _BREAK.join([word + "++"] * (LEAST_WORDS - 1) + [word]))
+    return words | (F.length(F.btrim(line, F.lit(_WHITE))) >= LEAST_CHARS) | line.rlike(_UNSPACED)
 
 
 def _spaced(line: Column) -> Column:
@@ -114,9 +119,29 @@ def _edited_once(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines long enough to count as repeated: ``doc_id``, ``line_no`` (from 0) and ``line``."""
+    """What is compared of every line: ``doc_id``, ``line_no`` (from 0) and ``line``.
+
+    That is the line itself if it is long enough, else the line between its two
+    neighbours, with line feeds, if they are long enough together.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(is_compared(F.col("line")))
+    return lines.where(is_compared(F.col("line"))).union(_short_lines(docs))
+
+
+def _short_lines(docs: DataFrame) -> DataFrame:
+    """The short lines between their neighbours; blank lines are passed over."""
+    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
+    filled = docs.select("doc_id", F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")).alias("filled"))
+    end = F.array(F.lit(""))
+    above, below = F.concat(end, "filled.line"), F.concat(F.slice("filled.line", 2, 2**31 - 1), end)
+    each = F.arrays_zip(F.col("filled").alias("x"), above.alias("above"), below.alias("below"))
+    return (
+        filled.where("size(filled) > 1")
+        .select("doc_id", F.explode(each).alias("y"))
+        .where(F.col("y.x").isNotNull() & ~is_compared(F.col("y.x.line")))
+        .select("doc_id", "y.x.line_no", F.concat_ws("\n", "y.above", "y.x.line", "y.below").alias("line"))
+        .where(is_compared(F.col("line")))
+    )
 
 
 def _first_lines(docs: DataFrame) -> DataFrame:
@@ -125,6 +150,8 @@ def _first_lines(docs: DataFrame) -> DataFrame:
         _lines(docs)
         .withColumn("spaced", _spaced(F.btrim("line", F.lit(_WHITE))))
         .withColumn("n_words", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) + 1)
+        # Short lines go only if they and their neighbours are equal.
+        .withColumn("n_words", F.when(F.contains("line", F.lit("\n")), 1).otherwise(F.col("n_words")))
     )
     # Two hashes make 128 bits. Equal lines have equal halves; as a key these are hashed before anything is sorted.
     return (
@@ -176,8 +203,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are parts of ``text`` between line feeds. The earliest is that of the
     smallest ``doc_id``, then the first in the text. A line goes if an earlier
-    one is equal and has ``LEAST_WORDS`` words or more, or is one changed,
-    missing or extra word off and has ``EDIT_WORDS`` or more. Adds ``n_lines``
+    one is equal and long enough (``is_compared``) or has equal neighbours, or
+    is one changed, missing or extra word off and has ``EDIT_WORDS`` words or
+    more. Blank lines stay. Adds ``n_lines``
     and ``n_removed``; all other columns stay, but for ``_id`` and ``_gone``.
 
     A null or empty text and rows without an id stay as they are. Rows that

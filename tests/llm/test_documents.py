@@ -57,6 +57,19 @@ def test_lines_one_word_off_an_earlier_line_go(documents):
     assert got == {1: (rows[0][1], 3, 0), 2: ("ok\nfirst short lines", 4, 2), 3: (two_off, 3, 2)}
 
 
+def test_lines_without_spaces_and_short_lines_in_repeated_places_go(documents):
+    unspaced, token = "春天的河水在绿色的石头下面流过", "x" * 30
+    rows = [
+        (1, f"Two words\n\nthe river walks under the stone\nThe end\n{unspaced}\n{token}"),
+        (2, f"Two words\n\nthe river walks under the stone\nThe end\n{unspaced}\n{token}\nnew"),
+        (3, f"The end\nanother line under the stone\nTwo words\n{unspaced}"),
+        (4, "Two words"),
+        (5, "Two words"),
+    ]
+    got = {x.doc_id: x.text for x in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\nnew", 3: "The end\nanother line under the stone\nTwo words", 4: "Two words", 5: "Two words"}
+
+
 def test_copies_leave_no_short_lines_behind(spark, documents):
     text = "Two words\n\nthe river walks under the green stone\nThe end"
     rows = [(1, text), (2, text), (3, "Other words\nthe river walks under the green stone\na line of its own"), (4, "Two words")]
