@@ -5,8 +5,9 @@
 2. Every entry is approximated by one byte per component, the cell it lies in.
    Blocks of queries meet blocks of cells: each cell gives a lower and an upper
    bound for the score, and what can't reach the best lower bounds is dropped.
-3. The exact vectors of the remaining entries are read, highest bound first,
-   until the k-th best score is certain.
+3. The exact vectors of all remaining entries are read at once and scored. One
+   filter by the best lower bounds stands in for reading them in the order of
+   their upper bounds: the result is the same, only more vectors are read.
 """
 
 from __future__ import annotations
