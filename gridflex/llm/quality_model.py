@@ -46,10 +46,12 @@ def features(texts: pd.Series) -> np.ndarray:
 
 
 class Model:
-    """A linear model of standardised features."""
+    """A linear model of features standardised by their ``mean`` and ``spread``."""
 
-    def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> None:
-        self.mean, self.scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    def __init__(
+        self, trusted: np.ndarray, unlabelled: np.ndarray, prior: float, mean: np.ndarray, spread: np.ndarray
+    ) -> None:
+        self.mean, self.scale = mean, spread + 0.01
         good, mixed = self._inputs(trusted), self._inputs(unlabelled)
         self.weights = np.zeros(good.shape[1])
         drift, spread = np.zeros_like(self.weights), np.zeros_like(self.weights)
@@ -82,13 +84,31 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="text").assign(features=[x.tobytes() for x in features(batch["text"])])
 
 
+def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            rows = features(batch["text"]).astype(float)
+            yield pd.DataFrame(
+                {"feature": range(rows.shape[1]), "n": len(rows), "total": rows.sum(axis=0), "squares": (rows**2).sum(axis=0)}
+            )
+
+
+def moments(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the standard deviation of every feature over all of ``docs``."""
+    sums = docs.select("text").mapInPandas(_sums, "feature int, n long, total double, squares double")
+    rows = sums.groupBy("feature").agg(F.sum("n"), F.sum("total"), F.sum("squares")).collect()
+    _, n, total, squares = np.array(sorted(map(tuple, rows)), dtype=float).T
+    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     """The model for ``docs``, or None if there are no trusted documents.
 
     Trusted are the rows of ``labels`` (``doc_id``, ``quality``) with quality 1
     that aren't held out; the share of good documents is estimated as theirs
     among all such labels. Unlabelled text is a sample of all documents. Both
-    samples are bounded by ``MOST_TRUSTED`` and ``MOST_UNLABELLED``.
+    samples are bounded by ``MOST_TRUSTED`` and ``MOST_UNLABELLED``; the means
+    and spreads of the features are those of all documents.
     """
     known = labels.select(F.col("doc_id").cast("long"), "quality").where(
         F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))
@@ -120,7 +140,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
         return np.frombuffer(b"".join(x.features for x in some), dtype=np.float32).reshape(len(some), -1).astype(float)
 
     return Model(
-        stack([x for x in rows if x.trusted]), stack([x for x in rows if not x.only_trusted] or rows), min(prior, 0.99)
+        stack([x for x in rows if x.trusted]),
+        stack([x for x in rows if not x.only_trusted] or rows),
+        min(prior, 0.99),
+        *moments(docs),
     )
 
 

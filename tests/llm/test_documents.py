@@ -231,6 +231,14 @@ def junk(seed):
     return " ".join(f"{w}###" if seed % 2 else f"{w.upper()}!!" for w in prose(seed, 60).split())
 
 
+def test_features_are_scaled_by_all_documents(spark, documents, monkeypatch):
+    monkeypatch.setattr(quality_model, "MOST_UNLABELLED", 5)
+    rows = [(i, junk(i) if i % 3 else prose(i, 40)) for i in range(60)]
+    model = quality_model.fit(documents(rows), labels(spark, [(i, int(i % 3 == 0), 0) for i in range(60)]))
+    every = quality_model.features([text for _, text in rows]).astype(float)
+    assert model.mean == pytest.approx(every.mean(axis=0)) and model.scale == pytest.approx(every.std(axis=0) + 0.01, abs=1e-6)
+
+
 def test_held_out_junk_is_told_from_prose(spark, documents):
     rows = [(i, junk(i) if i % 5 == 0 else prose(i, 60 + i % 40) + ".") for i in range(900)]
     docs, known = documents(rows), labels(spark, [(i, int(i % 5 > 0), 0) for i in range(900)])
