@@ -6,13 +6,17 @@ document, vector, page or piece.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflex.llm import line_dedup, mixing, near_dedup, packing, personal_data, quality_model, quality_rules
-from gridflex.llm import secret_scan, url_rules, vector_search
+from gridflex.llm import byte_pairs, hard_negatives, line_dedup, mixing, near_dedup, packing, personal_data
+from gridflex.llm import quality_model, quality_rules, secret_scan, url_rules, vector_codes, vector_search
 from gridflex.llm.spans import number, written
-from gridflex.llm.tables import table
+from gridflex.llm.tables import kept, table
+from gridflex.llm.whole_vectors import whole_vectors
+from gridflex.operators.joins import join_small
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +83,32 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = quality_model.score(docs, quality_model.fit(docs, table(spark, folder, "labels")))
     return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels close to every hundredth vector, some labels moved on by one first."""
+    rows = whole_vectors(table(spark, folder, "embeddings"), 256)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document and checksums of its ids and of the text they give back."""
+    tokens = byte_pairs.encode(table(spark, folder, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    counted = tokens.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
+    return byte_pairs.decode(counted).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256")
+    )
+
+
+def vector_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of 16 parts and its error, the error of its label, and a checksum of the codebooks."""
+    rows = whole_vectors(table(spark, folder, "embeddings"), 256)
+    books = vector_codes.fit(rows)
+    codes = kept(vector_codes.encode(rows, books))
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_small(codes, labels, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )
