@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Components must stay below it, so that sums over thousands of their products fit 64 bits.
-LIMIT = 1 << 22
+# Components must stay below it, so that sums over thousands of their products are exact, also as doubles.
+LIMIT = 1 << 20
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:

@@ -80,7 +80,7 @@ def test_no_vectors(vectors):
 @pytest.mark.parametrize("candidates", [400, 1 << 20])
 def test_hard_negatives_match_brute_force(vectors, monkeypatch, candidates):
     monkeypatch.setattr(hard_negatives, "CANDIDATES", candidates)
-    monkeypatch.setattr(hard_negatives, "SEARCHES", 9)
+    monkeypatch.setattr(hard_negatives, "ANCHORS", 9)
     monkeypatch.setattr(hard_negatives, "LEAF", 4)
     rows = made(300, 6, 2)
     found = hard_negatives.mine(vectors([*rows, *ODD, rows[20]]), F.col("vec_id") % 20 == 0, 3, 4, 70)
@@ -100,7 +100,7 @@ def test_hard_negatives_match_brute_force(vectors, monkeypatch, candidates):
 def test_cover_tree_prunes():
     r = np.random.default_rng(5)
     groups = r.integers(-999, 999, (20, 8)).repeat(100, axis=0) + r.integers(-9, 9, (2_000, 8))
-    tree = hard_negatives.CoverTree(np.arange(2_000), np.zeros(2_000), groups)
+    tree = hard_negatives.CoverTree(np.arange(2_000), np.zeros(2_000), groups.astype(float))
     assert len(tree.nodes) > 20
     leaves = np.sort(np.concatenate([x.rows for x in tree.nodes if not x.children]))
     assert leaves.tolist() == list(range(2_000))
