@@ -187,14 +187,17 @@ def with_starts(df: DataFrame) -> DataFrame:
 
 
 def with_costs(flows: DataFrame) -> DataFrame:
-    """Add start, power_cost, heat_cost, fuel_cost, start_cost and total_cost (DKK; negative is profit)."""
+    """Add start, power_cost, heat_cost, fuel_cost, start_cost and total_cost (DKK; negative is profit).
+
+    A unit without a known start cost has NULL only in the hours in which it starts.
+    """
     df = with_starts(flows)
     df = df.withColumns(
         {
             "power_cost": power_cost_column(),
             "heat_cost": heat_cost_column(),
             "fuel_cost": fuel_cost_column(),
-            "start_cost": F.col("start") * F.col("start_cost"),
+            "start_cost": F.when(F.col("start") == 0, F.lit(0.0)).otherwise(F.col("start_cost")),
         }
     )
     return df.withColumn(

@@ -165,8 +165,8 @@ def weather_forecast_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_gap_report(spark: SparkSession, root: str) -> DataFrame:
-    f = Fleet(spark, root)
-    return weather.gap_report(f.table("weather_observations"), f.table("sites"), PERIOD_START, PERIOD_END)
+    """Per station, the hours without any or without a usable temperature, and the repeated rows."""
+    return weather.gap_report(Fleet(spark, root).table("weather_observations"), PERIOD_START, PERIOD_END)
 
 
 def asset_tables_read(spark: SparkSession, root: str) -> DataFrame:
@@ -175,6 +175,7 @@ def asset_tables_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_sheet_checks(spark: SparkSession, root: str) -> DataFrame:
+    """What is wrong with each unit's sheet of operating points."""
     f = Fleet(spark, root)
     return assets.unit_sheet_checks(f.table("unit_points"), f.table("units"))
 
@@ -188,7 +189,11 @@ def segment_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return Fleet(spark, root).envelopes
+    """Each unit's bounds for power, heat and fuel, its activation cost and its smallest ramp."""
+    return Fleet(spark, root).envelopes.select(
+        "site_id", "unit", "p_abs", "p_lb", "p_ub", "q_ub", "f_ub", "anc_cost",
+        F.least("min_ramp_up", "min_ramp_down").alias("min_ramp"),
+    )
 
 
 def clearing_order(spark: SparkSession, root: str) -> DataFrame:

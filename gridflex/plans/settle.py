@@ -36,7 +36,7 @@ def power_costs(spark: SparkSession, root: str) -> DataFrame:
 def unit_costs(spark: SparkSession, root: str) -> DataFrame:
     """Hourly power, heat, fuel and start cost and their total per unit (aligned hours only)."""
     df = settlement.with_costs(Fleet(spark, root).flows).filter(F.col("in_inputs"))
-    return df.select(*ROW_KEY, "kind", "start", "power_cost", "heat_cost", "fuel_cost", "start_cost", "total_cost")
+    return df.select(*ROW_KEY, "power_cost", "heat_cost", "fuel_cost", "start", "start_cost", "total_cost")
 
 
 def unit_starts(spark: SparkSession, root: str) -> DataFrame:

@@ -66,50 +66,31 @@ def units_of_unknown_sites(units: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def unit_sheet_checks(points: DataFrame, units: DataFrame | None = None) -> DataFrame:
-    """Problems in each unit's operating-point sheet, one row per finding.
-
-    Checks: ``single_point`` (a segment with one point cannot be fitted),
-    ``constant_heat`` (all points share one heat value, so the power and fuel
-    lines fall back to flat lines), ``repeated_point`` (identical point rows),
-    ``missing_anc_cost`` (points without an activation cost) and
-    ``unknown_unit`` (points of a unit missing from the unit sheet).
-    Columns: site_id, unit, segment, check, points.
+def unit_sheet_checks(points: DataFrame, units: DataFrame) -> DataFrame:
+    """What is wrong with each unit's sheet of operating points, one row per unit of either table.
+
+    ``segments`` and those with a single row (which can't be fitted), rows that
+    repeat another one, rows without an activation cost, and whether the unit
+    has points and is listed. Names are compared exactly.
     """
-    seg = ["site_id", "unit", "segment"]
-    per_segment = points.groupBy(*seg).agg(
-        F.count("*").alias("n"),
-        F.countDistinct(*[c for c in points.columns]).alias("distinct_rows"),
-        F.min("q").alias("q_lo"),
-        F.max("q").alias("q_hi"),
-        F.count_if(F.col("anc_cost").isNull()).alias("no_cost"),
-    )
-    findings = per_segment.select(
-        *seg,
-        F.inline(
-            F.array(
-                F.struct(F.lit("single_point").alias("check"), F.when(F.col("n") == 1, F.col("n")).alias("points")),
-                F.struct(
-                    F.lit("constant_heat").alias("check"),
-                    F.when((F.col("n") > 1) & (F.col("q_lo") == F.col("q_hi")), F.col("n")).alias("points"),
-                ),
-                F.struct(
-                    F.lit("repeated_point").alias("check"),
-                    F.when(F.col("n") > F.col("distinct_rows"), F.col("n") - F.col("distinct_rows")).alias("points"),
-                ),
-                F.struct(
-                    F.lit("missing_anc_cost").alias("check"),
-                    F.when(F.col("no_cost") > 0, F.col("no_cost")).alias("points"),
-                ),
-            )
-        ),
-    ).filter(F.col("points").isNotNull())
-    if units is not None:
-        unknown = (
-            points.join(distinct_units(units).select("site_id", "unit"), ["site_id", "unit"], "left_anti")
-            .groupBy(*seg)
-            .agg(F.count("*").alias("points"))
-            .withColumn("check", F.lit("unknown_unit"))
+    unit = ["site_id", "unit"]
+    rows = points.groupBy(*points.columns).agg(F.count("*").alias("n"))
+    found = (
+        rows.groupBy(*unit, "segment")
+        .agg(
+            F.sum("n").alias("n"), F.count("*").alias("different"),
+            F.sum(F.when(F.col("anc_cost").isNull(), F.col("n")).otherwise(0)).alias("no_cost"),
+        )
+        .groupBy(*unit)
+        .agg(
+            F.count("*").alias("segments"), F.count_if(F.col("n") == 1).alias("single_point_segments"),
+            (F.sum("n") - F.sum("different")).alias("repeated_points"), F.sum("no_cost").alias("null_anc_cost"),
         )
-        findings = findings.unionByName(unknown)
-    return findings.select(*seg, "check", F.col("points").cast("bigint").alias("points"))
+        .withColumn("has_points", F.lit(True))
+    )
+    listed = units.select(*unit).distinct().withColumn("has_unit", F.lit(True))
+    counts = ["segments", "single_point_segments", "repeated_points", "null_anc_cost"]
+    return found.join(listed, unit, "full").select(
+        *unit, *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in counts],
+        *[F.coalesce(x, F.lit(False)).alias(x) for x in ("has_points", "has_unit")],
+    )
