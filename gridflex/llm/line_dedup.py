@@ -7,6 +7,9 @@ words left out, and equal keys find all such pairs. A key keeps only the
 earliest line that has it. Thus a line that a million pages share with another
 date costs no more than any other, and no pairs are made.
 
+A line goes only if an earlier one that stays is that close. So text that
+changes step by step isn't lost: what is next to a removed line may stay.
+
 Equal lines collapse first. Keys are emitted only for lines that share their
 first or second half with another line: one edit leaves one half as it was.
 """
@@ -163,22 +166,9 @@ def _first_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _edited_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
-    """The lines of ``first`` that are one word off an earlier line of it: ``doc_id``, ``line_no``."""
-    halves = first.select("doc_id", "line_no", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    chosen = (
-        halves.join(shared, "half").groupBy("doc_id").agg(F.array_distinct(F.collect_list("line_no")).alias("chosen"))
-    )
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
-    lines = (
-        join_small(docs, kept(chosen), "doc_id", max_rows=BROADCAST_IDS)
-        .select("doc_id", F.explode(F.filter(numbered, lambda x: F.array_contains("chosen", x["line_no"]))).alias("x"))
-        .select("doc_id", "x.line_no", _words(F.col("x.line")).alias("words"))
-        .withColumn("n_words", F.size("words"))
-    )
-    lines = kept(_with_sums(lines))
-    at, keys = F.struct("doc_id", "line_no"), _neighbourhood(lines)
+def _earlier_neighbours(lines: DataFrame) -> DataFrame:
+    """Lines (``at``) with an earlier line (``other``) one word off; the earliest one for every word left out."""
+    keys = _neighbourhood(lines)
     earliest = (
         keys.groupBy("key")
         .agg(
@@ -191,11 +181,41 @@ def _edited_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     )
     other = F.when(F.col("role") == 1, F.col("shorter")).otherwise(F.col("whole"))
     pairs = keys.join(earliest, "key").select("at", other.alias("other")).where("other < at").distinct()
+    at = F.struct("doc_id", "line_no")
     one = lines.select(at.alias("at"), F.col("words").alias("a"))
     two = lines.select(at.alias("other"), F.col("words").alias("b"))
-    return (
-        pairs.join(one, "at").join(two, "other").where(_edited_once(F.col("a"), F.col("b"))).select("at.*").distinct()
+    return pairs.join(one, "at").join(two, "other").where(_edited_once(F.col("a"), F.col("b"))).select("at", "other")
+
+
+def _edited_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """The lines of ``first`` that are one word off an earlier line of it that stays: ``doc_id``, ``line_no``."""
+    halves = first.select("doc_id", "line_no", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    chosen = (
+        halves.join(shared, "half").groupBy("doc_id").agg(F.array_distinct(F.collect_list("line_no")).alias("chosen"))
+    )
+    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
+    lines = (
+        join_small(docs, kept(chosen), "doc_id", max_rows=BROADCAST_IDS)
+        .select("doc_id", F.explode(F.filter(numbered, lambda x: F.array_contains("chosen", x["line_no"]))).alias("x"))
+        .select("doc_id", "x.line_no", _words(F.col("x.line")).alias("words"))
+        .withColumn("n_words", F.size("words"))
     )
+    lines, gone = kept(_with_sums(lines)), None
+    while True:
+        pairs = kept(_earlier_neighbours(lines))
+        # A line without any earlier neighbour stays, and its neighbours go. Those next to none of these wait.
+        stays = pairs.select("other").join(pairs.select(F.col("at").alias("other")), "other", "left_anti").distinct()
+        found = kept(pairs.join(stays, "other", "left_semi").select("at").distinct())
+        gone = found if gone is None else gone.union(found)
+        waiting = pairs.join(found, "at", "left_anti").select("at.*").distinct()
+        if waiting.isEmpty():
+            return gone.select("at.*")
+        # Only lines that share a key with a waiting one can still decide about it.
+        wanted = _neighbourhood(lines.join(waiting, ["doc_id", "line_no"], "left_semi")).select("key").distinct()
+        near = _neighbourhood(lines).join(wanted, "key", "left_semi").select("at").distinct()
+        near = near.join(found, "at", "left_anti").select("at.*")
+        lines = kept(lines.join(near, ["doc_id", "line_no"], "left_semi"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -204,8 +224,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are parts of ``text`` between line feeds. The earliest is that of the
     smallest ``doc_id``, then the first in the text. A line goes if an earlier
     one is equal and long enough (``is_compared``) or has equal neighbours, or
-    is one changed, missing or extra word off and has ``EDIT_WORDS`` words or
-    more. Blank lines stay. Adds ``n_lines``
+    one that stays is one changed, missing or extra word off and has
+    ``EDIT_WORDS`` words or more. Blank lines stay, and very long lines are
+    compared whole. Adds ``n_lines``
     and ``n_removed``; all other columns stay, but for ``_id`` and ``_gone``.
 
     A null or empty text and rows without an id stay as they are. Rows that

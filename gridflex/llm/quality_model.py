@@ -1,14 +1,19 @@
 """A quality score learned from trusted documents and unlabelled web text.
 
 Bad documents are too varied to label well, so the model sees only positives
-and unlabelled text, which mixes good and bad in a known share. It minimises
+and unlabelled text, which mixes good and bad in an unknown share. It minimises
 the non-negative unbiased risk: what unlabelled text costs as negatives, less
 what its good part would cost, never below zero.
+
+All documents take part. Their features are stored once, and every Newton step
+adds up a slope and a curvature over them. The share of good text is estimated
+from the scores: among the best ones there is hardly any bad text, so there the
+share of all documents to the share of the trusted ones comes down to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,11 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflex.llm.signals import describe
+from gridflex.llm.tables import kept
+from gridflex.operators.joins import join_small
+
+# Newton steps of a fit, and how strongly large weights are held back.
+STEPS, DECAY = 8, 1e-2
+
+# Tasks in which partial sums meet before they reach the driver.
+MEETING = 16
 
-# The model is fitted on at most so many documents of each kind, chosen by a hash of their ids.
-MOST_TRUSTED, MOST_UNLABELLED = 20_000, 40_000
+# The share of good text that is assumed before it is estimated, and the least share of trusted documents it is judged by.
+FIRST_PRIOR, LEAST_TRUSTED = 0.5, 0.8
 
-STEPS, RATE, DECAY = 400, 0.05, 1e-4
+# Trusted documents whose ids may be broadcast; beyond it they are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -48,35 +62,16 @@ def features(texts: pd.Series) -> np.ndarray:
 class Model:
     """A linear model of features standardised by their ``mean`` and ``spread``."""
 
-    def __init__(
-        self, trusted: np.ndarray, unlabelled: np.ndarray, prior: float, mean: np.ndarray, spread: np.ndarray
-    ) -> None:
+    def __init__(self, mean: np.ndarray, spread: np.ndarray) -> None:
         self.mean, self.scale = mean, spread + 0.01
-        good, mixed = self._inputs(trusted), self._inputs(unlabelled)
-        self.weights = np.zeros(good.shape[1])
-        drift, spread = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step in range(1, STEPS + 1):
-            p, q = self._chance(good), self._chance(mixed)
-            # Logistic loss: -log(1 - chance) is the cost of calling a document bad.
-            negative = -np.log(1 - q).mean() + prior * np.log(1 - p).mean()
-            slope = mixed.T @ q / len(q) - prior * (good.T @ p) / len(p)
-            if negative >= 0:
-                slope = slope - prior * (good.T @ (1 - p)) / len(p)
-            else:
-                slope = -slope
-            slope = slope + DECAY * self.weights
-            drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-            self.weights -= RATE * (drift / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-
-    def _inputs(self, rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.clip((rows - self.mean) / self.scale, -8, 8), np.ones(len(rows))])
+        self.weights = np.zeros(len(mean) + 1)
 
-    def _chance(self, inputs: np.ndarray) -> np.ndarray:
-        return np.clip(1 / (1 + np.exp(-np.clip(inputs @ self.weights, -30, 30))), 1e-9, 1 - 1e-9)
+    def inputs(self, rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.clip((rows - self.mean) / self.scale, -8, 8), np.ones(len(rows))])
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The chance of each document to be good."""
-        return self._chance(self._inputs(rows))
+        return 1 / (1 + np.exp(-np.clip(self.inputs(rows) @ self.weights, -30, 30)))
 
 
 def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,67 +79,99 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="text").assign(features=[x.tobytes() for x in features(batch["text"])])
 
 
-def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            rows = features(batch["text"]).astype(float)
-            yield pd.DataFrame(
-                {"feature": range(rows.shape[1]), "n": len(rows), "total": rows.sum(axis=0), "squares": (rows**2).sum(axis=0)}
-            )
+def _total(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure(features, trusted)`` over all ``rows``, added up in tasks and in a few tasks again."""
+
+    def added(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+        total = None
+        for part in parts:
+            total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"total": [total.astype(float).tobytes()]})
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        full = (x for x in batches if len(x))
+        stacked = ((np.frombuffer(b"".join(x["features"]), np.float32).reshape(len(x), -1), x["trusted"]) for x in full)
+        return added(measure(some.astype(float), trusted.to_numpy(bool)) for some, trusted in stacked)
+
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return added(np.frombuffer(x) for batch in batches for x in batch["total"])
+
+    sums = rows.mapInPandas(measured, "total binary").repartition(MEETING).mapInPandas(met, "total binary").collect()
+    return sum(np.frombuffer(x.total) for x in sums)
 
 
-def moments(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the standard deviation of every feature over all of ``docs``."""
-    sums = docs.select("text").mapInPandas(_sums, "feature int, n long, total double, squares double")
-    rows = sums.groupBy("feature").agg(F.sum("n"), F.sum("total"), F.sum("squares")).collect()
-    _, n, total, squares = np.array(sorted(map(tuple, rows)), dtype=float).T
-    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+def _moments(rows: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    return np.concatenate([[len(rows), trusted.sum()], rows.sum(axis=0), (rows**2).sum(axis=0)])
+
+
+def _minimised(model: Model, rows: DataFrame, prior: float) -> Model:
+    """``model`` with the weights of the least risk if a share of ``prior`` of all documents is good.
+
+    A logistic loss costs a document ``log(1 + e^z)`` if it is called bad, and
+    ``z`` less if it is called good. A step that raises the risk or makes the
+    cost of bad documents negative is halved.
+    """
+    size, best, least = len(model.weights), model.weights, np.inf
+    step = np.zeros(size)
+    for _ in range(STEPS):
+        model.weights = best + step
+
+        def measure(some: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+            inputs = model.inputs(some)
+            z, chance = inputs @ model.weights, model.score(some)
+            cost = np.logaddexp(0, z)
+            curvature = (inputs * (chance * (1 - chance))[:, None]).T @ inputs
+            sums = [len(some), trusted.sum(), cost.sum(), cost[trusted].sum()]
+            return np.concatenate([sums, inputs[trusted].sum(axis=0), chance @ inputs, curvature.ravel()])
+
+        (n, n_trusted, cost, trusted_cost), sums = np.split(_total(rows, measure), [4])
+        good, slope, curvature = np.split(sums, [size, 2 * size])
+        good = good / n_trusted
+        risk = cost / n - prior * good @ model.weights + DECAY / 2 * model.weights @ model.weights
+        if risk > least or cost / n < prior * trusted_cost / n_trusted:
+            step = step / 2
+            continue
+        best, least = model.weights, risk
+        slope = slope / n - prior * good + DECAY * best
+        step = -np.linalg.solve(curvature.reshape(size, size) / n + DECAY * np.eye(size), slope)
+    model.weights = best
+    return model
+
+
+def _prior(model: Model, rows: DataFrame) -> float:
+    """The share of good documents: the least ratio of all to trusted documents above any score."""
+    edges = np.linspace(0, 1, 1001)
+
+    def measure(some: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+        scores = model.score(some)
+        return np.concatenate([np.histogram(x, edges)[0] for x in (scores, scores[trusted])])
+
+    above = [np.cumsum(x[::-1]) / x.sum() for x in np.split(_total(rows, measure), 2)]
+    enough = above[1] >= LEAST_TRUSTED
+    return float(np.clip((above[0][enough] / above[1][enough]).min(), 0.01, 0.99))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     """The model for ``docs``, or None if there are no trusted documents.
 
     Trusted are the rows of ``labels`` (``doc_id``, ``quality``) with quality 1
-    that aren't held out; the share of good documents is estimated as theirs
-    among all such labels. Unlabelled text is a sample of all documents. Both
-    samples are bounded by ``MOST_TRUSTED`` and ``MOST_UNLABELLED``; the means
-    and spreads of the features are those of all documents.
+    that aren't held out; no other label is read. All documents are the
+    unlabelled text, those without an id too, each row once.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "quality").where(
-        F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))
-    )
-    prior = known.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return None
-    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null")
-    sampled = F.xxhash64("doc_id")
-    trusted = known.where("quality = 1").select("doc_id").distinct().orderBy(sampled, "doc_id").limit(MOST_TRUSTED)
-    unlabelled = ids.orderBy(sampled, "doc_id").limit(MOST_UNLABELLED)
-    chosen = (
-        trusted.withColumn("trusted", F.lit(True))
-        .union(unlabelled.withColumn("trusted", F.lit(False)))
-        .groupBy("doc_id")
-        .agg(F.max("trusted").alias("trusted"), F.min("trusted").alias("only_trusted"))
-    )
-    rows = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("trusted", "only_trusted", "text")
-        .mapInPandas(_packed, "trusted boolean, only_trusted boolean, features binary")
-        .collect()
+    trusted = labels.select(F.col("doc_id").cast("long").alias("_id")).where(
+        (F.col("quality") == 1) & ~held_out(F.col("_id"))
+    ).distinct().withColumn("trusted", F.lit(True))
+    described = kept(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_packed, "doc_id long, features binary"))
+    rows = join_small(described, trusted, F.col("doc_id") == F.col("_id"), "left", BROADCAST_IDS).select(
+        "features", F.coalesce("trusted", F.lit(False)).alias("trusted")
     )
-    if not any(x.trusted for x in rows):
+    sums = _total(rows, _moments)
+    if not np.any(sums) or not sums[1]:
         return None
-
-    def stack(some: list) -> np.ndarray:
-        return np.frombuffer(b"".join(x.features for x in some), dtype=np.float32).reshape(len(some), -1).astype(float)
-
-    return Model(
-        stack([x for x in rows if x.trusted]),
-        stack([x for x in rows if not x.only_trusted] or rows),
-        min(prior, 0.99),
-        *moments(docs),
-    )
+    mean, squares = np.split(sums[2:] / sums[0], 2)
+    model = _minimised(Model(mean, np.sqrt(np.maximum(squares - mean**2, 0))), rows, FIRST_PRIOR)
+    return _minimised(model, rows, _prior(model, rows))
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

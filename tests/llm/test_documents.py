@@ -57,6 +57,35 @@ def test_lines_one_word_off_an_earlier_line_go(documents):
     assert got == {1: (rows[0][1], 3, 0), 2: ("ok\nfirst short lines", 4, 2), 3: (two_off, 3, 2)}
 
 
+def _one_word_off(a, b):
+    """Whether one changed, missing or extra word makes two word lists equal."""
+    a, b = sorted((a, b), key=len)
+    cut = [b[:i] + b[i + 1 :] for i in range(len(b))]
+    return any(x == a for x in cut) or len(a) == len(b) and any(x == a[:i] + a[i + 1 :] for i, x in enumerate(cut))
+
+
+def test_lines_go_only_beside_an_earlier_line_that_stays(documents):
+    """Lines change word by word, so that the last of a chain has little in common with the first."""
+    r, lines = random.Random(11), []
+    for family in range(4):
+        words = [f"{family}w{i}" for i in range(14)]
+        for _ in range(25):
+            lines.append(list(words))
+            words = list(r.choice(lines[-3:])) if r.random() < 0.3 else words
+            place = r.randrange(len(words))
+            words[place : place + r.randrange(2)] = [f"new{r.randrange(40)}"] if len(words) < 20 else []
+    r.shuffle(lines)
+    stay = []
+    for line in lines:
+        if line not in stay and not any(_one_word_off(line, x) for x in stay):
+            stay.append(line)
+    text = [" ".join(x) for x in lines]
+    rows = [(i, "\n".join(text[i * 10 : i * 10 + 10])) for i in range(10)]
+    got = sorted((x.doc_id, x.text) for x in line_dedup.without_repeated_lines(documents(rows)).collect())
+    assert [x for _, left in got for x in left.split("\n") if x] == [" ".join(x) for x in stay]
+    assert 10 < len(stay) < 90
+
+
 def test_lines_without_spaces_and_short_lines_in_repeated_places_go(documents):
     unspaced, token = "春天的河水在绿色的石头下面流过", "x" * 30
     rows = [
@@ -231,14 +260,21 @@ def junk(seed):
     return " ".join(f"{w}###" if seed % 2 else f"{w.upper()}!!" for w in prose(seed, 60).split())
 
 
-def test_features_are_scaled_by_all_documents(spark, documents, monkeypatch):
-    monkeypatch.setattr(quality_model, "MOST_UNLABELLED", 5)
+def test_features_are_scaled_by_all_documents(spark, documents):
     rows = [(i, junk(i) if i % 3 else prose(i, 40)) for i in range(60)]
     model = quality_model.fit(documents(rows), labels(spark, [(i, int(i % 3 == 0), 0) for i in range(60)]))
     every = quality_model.features([text for _, text in rows]).astype(float)
     assert model.mean == pytest.approx(every.mean(axis=0)) and model.scale == pytest.approx(every.std(axis=0) + 0.01, abs=1e-6)
 
 
+def test_share_of_good_text_is_estimated_without_bad_labels(spark, documents, monkeypatch):
+    found, estimate = [], quality_model._prior
+    monkeypatch.setattr(quality_model, "_prior", lambda *x: found.append(estimate(*x)) or found[0])
+    rows = [(i, junk(i) if i % 10 < 3 else prose(i, 60)) for i in range(3000)]
+    quality_model.fit(documents(rows), labels(spark, [(i, 1, 0) for i in range(3000) if i % 10 > 5]))
+    assert found == [pytest.approx(0.7, abs=0.07)]
+
+
 def test_held_out_junk_is_told_from_prose(spark, documents):
     rows = [(i, junk(i) if i % 5 == 0 else prose(i, 60 + i % 40) + ".") for i in range(900)]
     docs, known = documents(rows), labels(spark, [(i, int(i % 5 > 0), 0) for i in range(900)])
