@@ -205,7 +205,8 @@ def _edited_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     while True:
         pairs = kept(_earlier_neighbours(lines))
         # A line without any earlier neighbour stays, and its neighbours go. Those next to none of these wait.
-        stays = pairs.select("other").join(pairs.select(F.col("at").alias("other")), "other", "left_anti").distinct()
+        later = pairs.select(F.col("at").alias("other")).distinct()
+        stays = pairs.select("other").distinct().join(later, "other", "left_anti")
         found = kept(pairs.join(stays, "other", "left_semi").select("at").distinct())
         gone = found if gone is None else gone.union(found)
         waiting = pairs.join(found, "at", "left_anti").select("at.*").distinct()
