@@ -27,6 +27,9 @@ from gridflex.operators.joins import join_small
 # Newton steps of a fit, and how strongly large weights are held back.
 STEPS, DECAY = 8, 1e-2
 
+# Texts that a task describes at a time.
+TEXTS = 500
+
 # Tasks in which partial sums meet before they reach the driver.
 MEETING = 16
 
@@ -44,6 +47,10 @@ def held_out(doc_id: Column) -> Column:
 
 def features(texts: pd.Series) -> np.ndarray:
     """One row per text: how often each ASCII character and others occur, word length and repetition."""
+    return np.vstack([_features(texts.iloc[i : i + TEXTS]) for i in range(0, max(len(texts), 1), TEXTS)])
+
+
+def _features(texts: pd.Series) -> np.ndarray:
     counts, letters = describe(texts)
     size = np.maximum(letters.sum(axis=1, keepdims=True), 1)
     words = np.maximum(counts["n_words"].to_numpy(), 1)
@@ -162,9 +169,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     trusted = labels.select(F.col("doc_id").cast("long").alias("_id")).where(
         (F.col("quality") == 1) & ~held_out(F.col("_id"))
     ).distinct().withColumn("trusted", F.lit(True))
-    described = kept(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_packed, "doc_id long, features binary"))
-    rows = join_small(described, trusted, F.col("doc_id") == F.col("_id"), "left", BROADCAST_IDS).select(
-        "features", F.coalesce("trusted", F.lit(False)).alias("trusted")
+    described = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_packed, "doc_id long, features binary")
+    rows = kept(
+        join_small(described, trusted, F.col("doc_id") == F.col("_id"), "left", BROADCAST_IDS).select(
+            "features", F.coalesce("trusted", F.lit(False)).alias("trusted")
+        )
     )
     sums = _total(rows, _moments)
     if not np.any(sums) or not sums[1]:
