@@ -47,7 +47,7 @@ def held_out(doc_id: Column) -> Column:
 
 def features(texts: pd.Series) -> np.ndarray:
     """One row per text: how often each ASCII character and others occur, word length and repetition."""
-    return np.vstack([_features(texts.iloc[i : i + TEXTS]) for i in range(0, max(len(texts), 1), TEXTS)])
+    return np.vstack([_features(texts[i : i + TEXTS]) for i in range(0, max(len(texts), 1), TEXTS)])
 
 
 def _features(texts: pd.Series) -> np.ndarray:
