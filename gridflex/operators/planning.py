@@ -69,7 +69,7 @@ def heat_forecast_error(sites: DataFrame, forecasts: DataFrame, observed: DataFr
     )
 
 
-def _day_start(ts) -> Column:
+def day_start(ts) -> Column:
     """The UTC time at which the Danish calendar day of ``ts`` began."""
     return utc_time(F.to_date(local_time(ts)).cast("timestamp_ntz"))
 
@@ -80,7 +80,7 @@ def planning_day_inputs(sites: DataFrame, records: DataFrame, forecasts: DataFra
     ``known_at`` is the local midnight before the hour. Later records and runs
     change only ``spot_final``. Missing inputs are NULL; no hour is dropped.
     """
-    hours = hours.select("ts", _day_start("ts").alias("known_at"))
+    hours = hours.select("ts", day_start("ts").alias("known_at"))
     price = field_value("fields", "SpotPriceDKK")
     version = F.struct("published_at", "record_id")
     prices = (
@@ -88,13 +88,13 @@ def planning_day_inputs(sites: DataFrame, records: DataFrame, forecasts: DataFra
         .filter(F.col("ts").isNotNull())
         .groupBy(F.col("price_area").alias("area"), "ts")
         .agg(
-            F.max_by(price, F.when(F.col("published_at") <= _day_start("ts"), version)).alias("spot_known"),
+            F.max_by(price, F.when(F.col("published_at") <= day_start("ts"), version)).alias("spot_known"),
             F.max_by(price, version).alias("spot_final"),
         )
     )
     forecast = (
         weather.forecast_values(forecasts)
-        .filter(F.col("temperature").isNotNull() & (F.col("issued_at") <= _day_start("ts")))
+        .filter(F.col("temperature").isNotNull() & (F.col("issued_at") <= day_start("ts")))
         .groupBy(F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon"), "ts")
         .agg(F.max_by("temperature", "issued_at").alias("temperature"))
     )

@@ -48,9 +48,21 @@ def current_records(records: DataFrame) -> DataFrame:
     Columns: dataset, price_area, auction_type, product_name, ts, ts_local,
     fields, record_id, published_at.
     """
+    return _winning_records(records, F.max_by)
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The records as first published: earliest ``published_at``, then lowest ``record_id``.
+
+    Columns as in ``current_records``.
+    """
+    return _winning_records(records, F.min_by)
+
+
+def _winning_records(records: DataFrame, pick) -> DataFrame:
     parsed = parsed_records(records).filter(F.col("ts").isNotNull())
     win = parsed.groupBy(*SERIES, "ts").agg(
-        F.max_by(
+        pick(
             F.struct("record_id", "published_at", "ts_local", "fields"),
             F.struct("published_at", "record_id"),
         ).alias("w")

@@ -10,7 +10,7 @@ sites and units uses size-checked broadcast semi-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflex.operators.joins import join_small
@@ -56,11 +56,11 @@ def quarantine(plans: DataFrame, sites: DataFrame, units: DataFrame, start: str,
     )
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def _latest(df: DataFrame, rank: Column | None = None) -> DataFrame:
     win = df.groupBy(*PLAN_KEY).agg(
         F.max_by(
             F.struct(*[c for c in PLAN_COLUMNS if c not in PLAN_KEY]),
-            F.struct("revision", "submitted_at"),
+            F.struct("revision", "submitted_at") if rank is None else rank,
         ).alias("w")
     )
     return win.select(*PLAN_KEY, "w.*").withColumn("late", F.col("submitted_at") > F.col("ts"))
@@ -72,9 +72,12 @@ def current_plans(
     end: str,
     sites: DataFrame | None = None,
     units: DataFrame | None = None,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Current plan table: one row per (site, scenario, unit, ts), latest revision winning.
 
+    With ``rank`` the row that it ranks highest wins instead, as with ``known_by``.
+
     With ``sites`` and ``units`` the rows of unknown sites and units are
     rejected (``store`` is always a known unit); without them only the span is
     checked. Re-running on the same input or on input with more repeats gives
@@ -90,7 +93,14 @@ def current_plans(
             sites.select("site_id", F.lit(STORE).alias("unit")) if sites is not None else units.select("site_id", F.lit(STORE).alias("unit"))
         ).distinct()
         df = join_small(df, known, ["site_id", "unit"], "left_semi", max_rows=20_000_000)
-    return _latest(df.select(*PLAN_COLUMNS))
+    return _latest(df.select(*PLAN_COLUMNS), rank)
+
+
+def known_by(time: Column) -> Column:
+    """Rank of plan rows by what was known at ``time``: the latest revision by then, before any the lowest."""
+    known = F.coalesce(F.col("submitted_at") <= time, F.lit(False))
+    revision = F.when(known, F.col("revision")).otherwise(-F.col("revision"))
+    return F.struct(known.alias("known"), revision.alias("revision"), F.col("submitted_at"))
 
 
 def merge_plans(current: DataFrame, incoming: DataFrame) -> DataFrame:
