@@ -119,9 +119,18 @@ def spot_prices(cur: DataFrame, areas=AREAS) -> DataFrame:
     )
 
 
+def _for_all_areas(cur: DataFrame, name: str, *series: str) -> DataFrame:
+    """Records of a feed whose prices hold in every area: one per hour and ``series``, the latest published.
+
+    Some records name no area, beside one that does for the same hour.
+    """
+    latest = F.max_by("fields", F.struct("published_at", "record_id"))
+    return _dataset(cur, name).groupBy("ts", *series).agg(latest.alias("fields"))
+
+
 def fcr_dk1_prices(cur: DataFrame) -> DataFrame:
     """Hourly DK1 FCR price in DKK: ts, service, price."""
-    return _dataset(cur, "fcr_dk1").select(
+    return _for_all_areas(cur, "fcr_dk1").select(
         "ts", F.lit("FCR").alias("service"), field_value("fields", "FCRdk_DKK").alias("price")
     )
 
@@ -132,8 +141,8 @@ def fcr_dk2_auction_prices(cur: DataFrame, eur_dkk: float = EUR_DKK) -> DataFram
     part = F.try_element_at(mapping, F.col("product_name"))
     auction = F.element_at(F.split(F.col("auction_type"), " "), -1)
     return (
-        _dataset(cur, "fcr_dk2")
-        .filter(F.col("product_name").isin(list(FCR_DK2_PRODUCTS)))
+        _for_all_areas(cur, "fcr_dk2", "auction_type", "product_name")
+        .filter(F.col("product_name").isin(list(FCR_DK2_PRODUCTS)) & F.col("auction_type").isNotNull())
         .select(
             "ts",
             F.concat_ws("_", part, auction).alias("service"),
@@ -144,7 +153,7 @@ def fcr_dk2_auction_prices(cur: DataFrame, eur_dkk: float = EUR_DKK) -> DataFram
 
 def ffr_prices(cur: DataFrame) -> DataFrame:
     """Hourly FFR price in DKK with the purchased volume, for all areas."""
-    return _dataset(cur, "ffr").select(
+    return _for_all_areas(cur, "ffr").select(
         "ts",
         F.lit("FFR").alias("service"),
         field_value("fields", "FFR_PriceDKK").alias("price"),
