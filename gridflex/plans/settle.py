@@ -22,7 +22,7 @@ def unit_availability(spark: SparkSession, root: str) -> DataFrame:
     """Availability of every unit in every aligned site hour (heat-pump factor, else 1)."""
     f = Fleet(spark, root)
     units = f.assets.join(f.site_attrs.select("site_id", "station_id"), "site_id")
-    hours = expand_to_hours(units, f.inputs)
+    hours = expand_to_hours(f.dealt_out(units), f.inputs)
     avail = F.when(F.col("kind") == "heat_pump", F.col("cop_factor")).otherwise(F.lit(1.0))
     return hours.select("site_id", "unit", "ts", avail.alias("avail"))
 
