@@ -92,18 +92,17 @@ def total_cost_of(settled: DataFrame, days: int = 1) -> DataFrame:
     """Cost in millions of DKK per (site, scenario, batch of days) and for the whole run (batch NULL)."""
     w = Window.partitionBy("site_id", "scenario_id").orderBy("ts")
     df = settled.withColumn("batch", (F.floor((F.row_number().over(w) - 1) / (days * 24))).cast("int"))
-    agg = df.groupBy("site_id", "scenario_id", "batch").agg(
+    batches = df.groupBy("site_id", "scenario_id", "batch").agg(
         F.sum(F.col("total") / 1e6).alias("cost_mdkk"),
         F.count("*").alias("hours"),
         F.count_if(F.col("total").isNull()).alias("null_hours"),
     )
-    run = agg.groupBy("site_id", "scenario_id").agg(
-        F.sum("cost_mdkk").alias("cost_mdkk"), F.sum("hours").alias("hours"), F.sum("null_hours").alias("null_hours")
-    ).withColumn("batch", F.lit(None).cast("int"))
-    return agg.unionByName(run).select(
-        "site_id", "scenario_id", "batch", "cost_mdkk", F.col("hours").cast("bigint").alias("hours"),
-        F.col("null_hours").cast("bigint").alias("null_hours"),
-    )
+    # The whole run is summed beside its batches, so that the plans are settled once.
+    sums = ["cost_mdkk", "hours", "null_hours"]
+    run = F.struct(F.lit(None).cast("int").alias("batch"), *[F.sum(c).alias(c) for c in sums])
+    return batches.groupBy("site_id", "scenario_id").agg(
+        F.collect_list(F.struct("batch", *sums)).alias("batches"), F.array(run).alias("run")
+    ).select("site_id", "scenario_id", F.inline(F.concat("batches", "run")))
 
 
 def total_cost(spark: SparkSession, root: str) -> DataFrame:
