@@ -10,6 +10,7 @@ from gridflex.plans import settle
 # Times that each job reads the plans, at most.
 JOBS = {
     settle.total_cost: 1,
+    settle.scenario_cost_comparison: 2,
 }
 
 
