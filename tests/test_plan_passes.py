@@ -11,6 +11,7 @@ from gridflex.plans import settle
 JOBS = {
     settle.total_cost: 1,
     settle.scenario_cost_comparison: 2,
+    settle.site_daily_settlement: 1,
 }
 
 
