@@ -12,6 +12,7 @@ JOBS = {
     settle.total_cost: 1,
     settle.scenario_cost_comparison: 2,
     settle.site_daily_settlement: 1,
+    settle.plan_settlement: 1,
 }
 
 
