@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gridflex.plans import settle
+from gridflex.plans import corrections, settle
 
 # Times that each job reads the plans, at most.
 JOBS = {
@@ -13,6 +13,7 @@ JOBS = {
     settle.scenario_cost_comparison: 2,
     settle.site_daily_settlement: 1,
     settle.plan_settlement: 1,
+    corrections.settlement_corrections: 2,
 }
 
 
