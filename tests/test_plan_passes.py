@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gridflex.plans import corrections, settle
+from gridflex.plans import corrections, reports, settle
 
 # Times that each job reads the plans, at most.
 JOBS = {
@@ -14,6 +14,7 @@ JOBS = {
     settle.site_daily_settlement: 1,
     settle.plan_settlement: 1,
     corrections.settlement_corrections: 2,
+    reports.run_results_wide: 2,
 }
 
 
