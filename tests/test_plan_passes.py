@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gridflex.plans import corrections, reports, settle
+from gridflex.plans import audits, corrections, reports, settle
 
 # Times that each job reads the plans, at most.
 JOBS = {
@@ -15,6 +15,7 @@ JOBS = {
     settle.plan_settlement: 1,
     corrections.settlement_corrections: 2,
     reports.run_results_wide: 2,
+    audits.audit_heat_supply: 2,
 }
 
 
