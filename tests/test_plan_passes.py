@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gridflex.plans import audits, corrections, reports, settle
+from gridflex.plans import audits, corrections, inputs, reports, settle
 
 # Times that each job reads the plans, at most.
 JOBS = {
@@ -27,3 +27,16 @@ def optimized(df):
 def test_plans_are_read_once_for_each_settlement(spark, data_dir, job):
     plan = optimized(job(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"Relation \[[^\]]*submitted_at#", plan)) <= JOBS[job]
+
+
+SERIES_JOBS = [
+    inputs.plan_revision_changes,
+]
+
+
+@pytest.mark.parametrize("job", SERIES_JOBS, ids=lambda job: job.__name__)
+def test_hours_of_a_unit_are_shuffled_once(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\(site_id#\d+L?, scenario_id#\d+, unit#\d+", plan)
+    reads = re.findall(r"FileScan parquet \[[^\]]*submitted_at#", plan)
+    assert 0 < len(shuffles) <= len(reads)
