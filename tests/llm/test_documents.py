@@ -283,3 +283,11 @@ def test_held_out_junk_is_told_from_prose(spark, documents):
     assert len(tested) > 200 and sum(x.predicted == (x.doc_id % 5 > 0) for x in tested) > 0.97 * len(tested)
     judged = quality_rules.judge(docs, quality_rules.fit(docs, known)).collect()
     assert sum(x.kept == (x.doc_id % 5 > 0) for x in judged) > 0.95 * len(judged)
+
+
+def test_quality_rules_learn_from_every_labelled_document(spark):
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(25)), lambda x: F.concat(F.lit("word"), x)), " ")
+    docs = spark.range(20_100).select(F.col("id").alias("doc_id"), words.alias("text"))
+    last = docs.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    labels = docs.select("doc_id", (F.col("doc_id") == last).cast("int").alias("quality"))
+    assert quality_rules.fit(docs, labels) is not None
