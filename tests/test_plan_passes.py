@@ -30,7 +30,7 @@ def test_plans_are_read_once_for_each_settlement(spark, data_dir, job):
 
 
 SERIES_JOBS = [
-    inputs.plan_revision_changes,
+    inputs.plan_revision_changes, audits.audit_reserve_blocks, settle.battery_soc, audits.audit_reserve_capacity,
 ]
 
 
