@@ -6,6 +6,8 @@ import re
 import pytest
 
 from gridflex.plans import audits, corrections, inputs, reports, settle
+from gridflex.sources import plans
+from gridflex.sources.tables import read_table
 
 # Times that each job reads the plans, at most.
 JOBS = {
@@ -40,3 +42,19 @@ def test_hours_of_a_unit_are_shuffled_once(spark, data_dir, job):
     shuffles = re.findall(r"Exchange hashpartitioning\(site_id#\d+L?, scenario_id#\d+, unit#\d+", plan)
     reads = re.findall(r"FileScan parquet \[[^\]]*submitted_at#", plan)
     assert 0 < len(shuffles) <= len(reads)
+
+
+@pytest.mark.parametrize("job", [settle.scenario_cost_comparison, inputs.plan_revision_changes], ids=lambda job: job.__name__)
+def test_tasks_on_plans_stay_small_as_the_table_grows(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(plans, "ROWS_A_TASK", 1000)
+    root = os.path.join(data_dir, "sf0.001")
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"Exchange hashpartitioning\(site_id#\d+L?, scenario_id#\d+, unit#\d+, (\d+)\)", plan)
+    assert tasks and min(map(int, tasks)) >= read_table(spark, root, "dispatch_plans").count() / 1000
+
+
+@pytest.mark.parametrize("job", [settle.battery_soc, audits.audit_battery_energy], ids=lambda job: job.__name__)
+def test_only_battery_plans_are_shuffled(spark, data_dir, job):
+    plan = optimized(job(spark, os.path.join(data_dir, "sf0.001")))
+    dealt = plan[plan.index("RepartitionByExpression [site_id") :]
+    assert "(kind#" in dealt and "= battery)" in dealt
