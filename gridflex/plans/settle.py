@@ -47,13 +47,13 @@ def unit_starts(spark: SparkSession, root: str) -> DataFrame:
 
 def battery_soc(spark: SparkSession, root: str) -> DataFrame:
     """Battery energy flow and end-of-hour state of charge."""
-    df = settlement.with_soc(Fleet(spark, root).flows).filter(F.col("kind") == "battery")
+    df = settlement.with_soc(Fleet(spark, root).of_kind("battery").flows).filter(F.col("kind") == "battery")
     return df.select(*ROW_KEY, "e", "soc")
 
 
 def soc_wear_cost(spark: SparkSession, root: str) -> DataFrame:
     """Hourly wear cost of each battery from the state-of-charge band it is in."""
-    df = settlement.with_wear(settlement.with_soc(Fleet(spark, root).flows)).filter(F.col("kind") == "battery")
+    df = settlement.with_wear(settlement.with_soc(Fleet(spark, root).of_kind("battery").flows)).filter(F.col("kind") == "battery")
     return df.select(*ROW_KEY, "soc", "band", "wear_cost")
 
 
